@@ -13,10 +13,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quibble.plans import curated, gold, quality, reports
-from quibble.session import prepare
-from quibble.sources.tables import DataSet
+from quibble.operators import approx, sampling
+from quibble.functions import day_start
+from quibble.plans import audit, curated, gold, identity, incremental, quality, refresh, reports
+from quibble.session import new_run_dir, prepare, shared_dir
+from quibble.sources import landing
+from quibble.sources.tables import CONTROL_TABLES, LANDED_TABLES, DataSet
 
 
 class Layers:
@@ -235,3 +239,280 @@ def email_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_complaints(spark: SparkSession, folder: str) -> DataFrame:
     return reports.preview_complaints(Layers(spark, folder).fact())
+
+
+# Landing area and audits ---------------------------------------------------
+
+DEFAULT_MANIFEST_SOURCE = "call_center_logs"
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    return DataSet(spark, folder).landed_files
+
+
+def file_manifest(spark: SparkSession, folder: str, source: str = DEFAULT_MANIFEST_SOURCE) -> DataFrame:
+    """Manifest of one source's landed files (folder markers left out)."""
+    return landing.file_manifest(_listing(spark, folder), source)
+
+
+def scan_landing_source(spark: SparkSession, folder: str, source: str = DEFAULT_MANIFEST_SOURCE) -> DataFrame:
+    """One source's landed Parquet objects over all load dates."""
+    return landing.scan_landing_source(_listing(spark, folder), source)
+
+
+def reject_bad_inputs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Landed objects split into loadable files and rejects with a reason;
+    both lists are written as tables and read back together."""
+    classified = landing.classify_landed_objects(_listing(spark, folder))
+    out = out or new_run_dir(spark, "landing-rejects")
+    paths = landing.write_accepted_and_rejected(classified, out)
+    return spark.read.parquet(paths["accepted"]).unionByName(spark.read.parquet(paths["rejected"]))
+
+
+def discover_form_tables(spark: SparkSession, folder: str, schema: str = "public") -> DataFrame:
+    """Web-form tables to ingest from the database catalog, numbered by name."""
+    prepare(spark)
+    return landing.discover_form_tables(DataSet(spark, folder).form_tables, schema)
+
+
+def due_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed Parquet files whose current version is not in the load ledger."""
+    data = DataSet(prepare(spark), folder)
+    return landing.due_files(data.landed_files, data.load_ledger)
+
+
+def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the landed tables and the control tables."""
+    data = DataSet(prepare(spark), folder)
+    names = [*LANDED_TABLES, *CONTROL_TABLES]
+    return audit.layer_row_counts({name: getattr(data, name) for name in names})
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and columns landed per source file and load time."""
+    data = DataSet(prepare(spark), folder)
+    return audit.load_audit(
+        {
+            "call_center_logs": data.call_log_rows,
+            "social_media": data.social_posts,
+            "website_complaints": data.web_form_rows,
+            "customers": data.customer_rows,
+        }
+    )
+
+
+def duplicate_landing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Business keys landed more than once per source."""
+    data = DataSet(prepare(spark), folder)
+    return audit.duplicate_landing_keys(
+        {
+            "customers": (data.customer_rows, "customer_id"),
+            "agents": (data.agent_roster, "iD"),
+            "call_center_logs": (data.call_log_rows, "call_id"),
+            "social_media": (data.social_posts, "complaint_id"),
+            "website_complaints": (data.web_form_rows, "request_id"),
+        }
+    )
+
+
+def unparsed_date_values(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Date texts lost to the lenient parse, written as a report table."""
+    data = DataSet(prepare(spark), folder)
+    report = audit.unparsed_date_values(data.social_posts, data.web_form_rows)
+    out = out or new_run_dir(spark, "unparsed-date-values")
+    report.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def web_form_table_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows and request span per discoverable web-form table."""
+    data = DataSet(prepare(spark), folder)
+    tables = landing.discover_form_tables(data.form_tables, "public")
+    return audit.web_form_table_coverage(tables, data.web_form_rows)
+
+
+def agent_roster_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """State or experience changes between roster snapshots."""
+    return audit.agent_roster_changes(DataSet(prepare(spark), folder).agent_roster)
+
+
+def arrival_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from request to landing per channel."""
+    layers = Layers(spark, folder)
+    return audit.arrival_lag_profile(layers.calls(), layers.social(), layers.web())
+
+
+# Approximate summaries, sampling and identity ------------------------------
+
+
+def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per request day and channel."""
+    fact = Layers(spark, folder).fact()
+    return approx.approx_distinct_per_group(fact, ["request_day", "channel"], "customer_id")
+
+
+def approx_resolution_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile resolution hours per channel."""
+    fact = Layers(spark, folder).fact()
+    q = approx.approx_quantiles(fact, ["channel"], "resolution_hours", [0.5, 0.9, 0.99])
+    return q.select(
+        "channel",
+        "n_timed",
+        F.col("_q")[0].cast("bigint").alias("p50"),
+        F.col("_q")[1].cast("bigint").alias("p90"),
+        F.col("_q")[2].cast("bigint").alias("p99"),
+    )
+
+
+def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers behind at least one percent of all complaints."""
+    return approx.heavy_hitters(Layers(spark, folder).fact(), "customer_id", 0.01)
+
+
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 20240701
+
+
+def sample_complaints_by_channel(
+    spark: SparkSession, folder: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
+) -> DataFrame:
+    """Reproducible one-percent sample of the fact, drawn per row."""
+    fact = Layers(spark, folder).fact().select(*SAMPLE_COLUMNS)
+    return sampling.bernoulli_sample(fact, fraction, seed)
+
+
+SAMPLE_COLUMNS = [
+    "channel",
+    "complaint_id",
+    "customer_id",
+    "agent_id",
+    "complaint_category",
+    "request_date",
+    "resolution_date",
+    "resolution_status",
+    "resolved_flag",
+    "resolution_hours",
+    "request_day",
+]
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids linked directly or transitively by a shared email."""
+    rows = DataSet(prepare(spark), folder).customer_rows
+    shared_dir(spark)
+    return identity.customer_identity_clusters(rows)
+
+
+# Incremental and gated jobs -------------------------------------------------
+
+DEFAULT_CUTOFF = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+DEFAULT_RUN_TS = dt.datetime(2024, 7, 1, 6, 0, tzinfo=dt.timezone.utc)
+
+
+def _before(df: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    return df.where(F.col("load_timestamp") < F.lit(cutoff))
+
+
+def _from(df: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    return df.where(F.col("load_timestamp") >= F.lit(cutoff))
+
+
+def upsert_curated_complaints(
+    spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF, root: str | None = None
+) -> DataFrame:
+    """Stored curated call table built from landings before ``cutoff``, then
+    merged with the later landings by call id."""
+    rows = DataSet(prepare(spark), folder).call_log_rows
+    table = incremental.BucketedTable(spark, root or new_run_dir(spark, "curated-calls"), "call_id")
+    incremental.create_call_table(table, _before(rows, cutoff))
+    incremental.upsert_calls(table, _from(rows, cutoff))
+    return table.rows().select(*curated.CALL_COLUMNS)
+
+
+def customer_history_scd2(
+    spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF, root: str | None = None
+) -> DataFrame:
+    """Versioned customer history: stored from the landings before
+    ``cutoff``, then merged with the later landings."""
+    rows = DataSet(prepare(spark), folder).customer_rows
+    table = incremental.BucketedTable(spark, root or new_run_dir(spark, "customer-history"), "customer_id")
+    table.create(incremental.build_customer_history(_before(rows, cutoff)))
+    incremental.merge_customer_history(table, _from(rows, cutoff))
+    return table.rows().select(*incremental.HISTORY_COLUMNS)
+
+
+def _typed_channels(landed_calls: DataFrame, landed_social: DataFrame, landed_web: DataFrame) -> DataFrame:
+    """Every landed version of every complaint, typed and conformed."""
+    conformed = gold.conformed_complaints(
+        curated.type_call_center_logs(landed_calls),
+        curated.type_social_media(landed_social),
+        curated.type_website_forms(landed_web),
+    )
+    return conformed.select("channel", "complaint_id", day_start(F.col("request_date")).alias("request_day"))
+
+
+def incremental_daily_refresh(
+    spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF, root: str | None = None
+) -> DataFrame:
+    """Daily aggregate stored from landings before ``cutoff``; the days
+    touched by later landings are then recomputed and replaced."""
+    data = DataSet(prepare(spark), folder)
+    path = incremental.daily_aggregate_path(root or new_run_dir(spark, "daily-refresh"))
+    old = Layers(spark, folder)
+    old_fact = gold.fct_all_complaints(
+        curated.curated_call_center_logs(_before(data.call_log_rows, cutoff)),
+        curated.curated_social_media(_before(data.social_posts, cutoff)),
+        curated.curated_website_forms(_before(data.web_form_rows, cutoff)),
+        gold.dim_customers(curated.curated_customers(data.customer_rows), old.as_of),
+        curated.curated_agents(data.agent_roster),
+    )
+    incremental.write_daily_aggregate(gold.agg_daily_complaints(old_fact), path, only_touched_days=False)
+    incoming_keys = _typed_channels(
+        _from(data.call_log_rows, cutoff), _from(data.social_posts, cutoff), _from(data.web_form_rows, cutoff)
+    ).select("channel", "complaint_id").distinct()
+    all_versions = _typed_channels(data.call_log_rows, data.social_posts, data.web_form_rows)
+    incremental.refresh_daily_aggregate(spark, path, old.fact(), incoming_keys, all_versions)
+    return incremental.read_daily_aggregate(spark, path)
+
+
+def _refresh(spark: SparkSession, folder: str, root: str | None, run_ts: dt.datetime) -> refresh.Refresh:
+    data = DataSet(prepare(spark), folder)
+    return refresh.Refresh(
+        spark,
+        root or new_run_dir(spark, "daily-refresh"),
+        {name: getattr(data, name) for name in LANDED_TABLES},
+        data.landed_files,
+        data.load_ledger,
+        run_ts,
+    )
+
+
+def run_daily_refresh(
+    spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS, root: str | None = None
+) -> DataFrame:
+    """The whole daily job; returns its run report."""
+    return _refresh(spark, folder, root, run_ts).run()
+
+
+def resume_daily_refresh(
+    spark: SparkSession,
+    folder: str,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    root: str | None = None,
+    stopped_after: str = "curated_checks",
+) -> DataFrame:
+    """A daily run stopped after ``stopped_after`` and started again with the
+    same run time; finished steps are skipped."""
+    root = root or new_run_dir(spark, "daily-refresh")
+    _refresh(spark, folder, root, run_ts).run(stop_after=stopped_after)
+    return _refresh(spark, folder, root, run_ts).run()
+
+
+def publish_gold_gated(
+    spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS, root: str | None = None
+) -> DataFrame:
+    """Gold is published only when every curated and gold check passed."""
+    run = _refresh(spark, folder, root, run_ts)
+    run.run()
+    return run.gate_report()
