@@ -37,17 +37,18 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and checkpoints.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the session names no
-    such folder (a local session, as in tests) is a fresh local folder made and
-    registered as the checkpoint folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir``.  Only when
+    the session names none (a local session, as in tests) is a fresh local
+    folder made for it.  The session's checkpoint folder is set to it when
+    none is set yet.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="quibble-")
-    spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = tempfile.mkdtemp(prefix="quibble-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
