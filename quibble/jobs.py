@@ -64,7 +64,15 @@ class Layers:
         return gold.dim_agents(self.agents())
 
     def fact(self) -> DataFrame:
-        return gold.fct_all_complaints(self.calls(), self.social(), self.web(), self.dim_customers(), self.agents())
+        return gold.fct_all_complaints(
+            self.calls(),
+            self.social(),
+            self.web(),
+            self.dim_customers(),
+            self.agents(),
+            customers_bound=self.data.customer_rows,
+            agents_bound=self.data.agent_roster,
+        )
 
 
 # Curated layer -------------------------------------------------------------

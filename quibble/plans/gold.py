@@ -131,11 +131,21 @@ def conformed_complaints(calls: DataFrame, social: DataFrame, web: DataFrame) ->
 
 
 def fct_all_complaints(
-    calls: DataFrame, social: DataFrame, web: DataFrame, customers_dim: DataFrame, agents: DataFrame
+    calls: DataFrame,
+    social: DataFrame,
+    web: DataFrame,
+    customers_dim: DataFrame,
+    agents: DataFrame,
+    customers_bound: DataFrame | None = None,
+    agents_bound: DataFrame | None = None,
 ) -> DataFrame:
     """One row per complaint of every channel with customer and agent
     attributes, the resolution flag, hour-boundary resolution time and the
-    request day.  Unknown customers and agents keep NULL attributes."""
+    request day.  Unknown customers and agents keep NULL attributes.
+
+    ``customers_bound`` and ``agents_bound`` may give the landed rows the
+    dimensions were built from, as cheap upper bounds of their sizes for the
+    broadcast decision."""
     complaints = conformed_complaints(calls, social, web)
     customer_side = customers_dim.select(
         F.col("customer_id").alias("_customer_key"),
@@ -153,8 +163,10 @@ def fct_all_complaints(
         F.col("experience").alias("agent_experience"),
         F.col("state").alias("agent_state"),
     )
-    joined = left_join(complaints, agent_side, F.col("agent_id") == F.col("_agent_key"))
-    joined = left_join(joined, customer_side, F.col("customer_id") == F.col("_customer_key"))
+    joined = left_join(complaints, agent_side, F.col("agent_id") == F.col("_agent_key"), upper_bound=agents_bound)
+    joined = left_join(
+        joined, customer_side, F.col("customer_id") == F.col("_customer_key"), upper_bound=customers_bound
+    )
     return joined.select(
         *FACT_COLUMNS[:18],
         F.col("resolution_date").isNotNull().alias("resolved_flag"),

@@ -69,7 +69,10 @@ def load_files_continuously(
 
 
 def _first_landing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat([b for b in batches if len(b)], ignore_index=True)
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
     call_id = key[0]
     if call_id is None:
         yield rows.drop(columns=["_null_row"])
