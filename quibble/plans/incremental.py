@@ -151,7 +151,7 @@ def _history_candidates(rows: DataFrame) -> DataFrame:
     )
 
 
-def _versions(candidates: DataFrame, first_version: DataFrame | None = None) -> DataFrame:
+def _versions(candidates: DataFrame) -> DataFrame:
     """Collapse ordered candidate rows into versions.  A row starts a version
     when it is the customer's first or its attributes differ from the
     previous row's.  ``_base`` is the version number before the first row

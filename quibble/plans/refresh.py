@@ -202,7 +202,7 @@ class Refresh:
         counts = self._read(path).groupBy("table_name").agg(F.count_if(~F.col("passed")).alias("failed"))
         return {r.table_name: int(r.failed) for r in counts.collect()}
 
-    # driver ------------------------------------------------------------------
+    # running -----------------------------------------------------------------
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run (or resume) every step in order; ``stop_after`` ends the run
