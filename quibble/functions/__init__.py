@@ -1,7 +1,7 @@
 """Column expressions shared by the models."""
 
 from quibble.functions.paths import base_name, decoded_file_name, extension, path_segment
-from quibble.functions.text import blank_to_null, normalized_label, title_case
+from quibble.functions.text import blank_to_null, normalized_label, strip_white_space, title_case
 from quibble.functions.time import (
     day_start,
     epoch_or_text_timestamp,
@@ -29,6 +29,7 @@ __all__ = [
     "strict_date",
     "strict_timestamp",
     "strict_whole_number",
+    "strip_white_space",
     "title_case",
     "utc_wall_clock",
 ]

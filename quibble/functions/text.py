@@ -29,10 +29,16 @@ def title_case(c: Column) -> Column:
     return F.array_join(capitalised, "")
 
 
+def strip_white_space(c: Column) -> Column:
+    """Remove surrounding white space of any kind (``trim`` only removes the
+    space character)."""
+    return F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def normalized_label(c: Column) -> Column:
     """Trim surrounding white space and lower-case, so that spellings of one
     category or status that differ only in case and padding group together."""
-    return F.lower(F.trim(c))
+    return F.lower(strip_white_space(c))
 
 
 def blank_to_null(c: Column) -> Column:

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quibble.operators import approx, sampling
-from quibble.functions import day_start
-from quibble.plans import audit, curated, gold, identity, incremental, quality, refresh, reports
+from quibble.plans import audit, curated, daily_store, gold, identity, incremental, quality, refresh, reports
 from quibble.session import new_run_dir, prepare, shared_dir
 from quibble.sources import landing
 from quibble.sources.tables import CONTROL_TABLES, LANDED_TABLES, DataSet
@@ -194,7 +193,13 @@ def sla_breach_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_references(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
-    return reports.unknown_references(layers.fact(), layers.dim_customers(), layers.agents())
+    return reports.unknown_references(
+        layers.fact(),
+        layers.dim_customers(),
+        layers.agents(),
+        customers_bound=layers.data.customer_rows,
+        agents_bound=layers.data.agent_roster,
+    )
 
 
 def customer_complaint_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,38 +455,17 @@ def customer_history_scd2(
     return table.rows().select(*incremental.HISTORY_COLUMNS)
 
 
-def _typed_channels(landed_calls: DataFrame, landed_social: DataFrame, landed_web: DataFrame) -> DataFrame:
-    """Every landed version of every complaint, typed and conformed."""
-    conformed = gold.conformed_complaints(
-        curated.type_call_center_logs(landed_calls),
-        curated.type_social_media(landed_social),
-        curated.type_website_forms(landed_web),
-    )
-    return conformed.select("channel", "complaint_id", day_start(F.col("request_date")).alias("request_day"))
-
-
 def incremental_daily_refresh(
     spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF, root: str | None = None
 ) -> DataFrame:
-    """Daily aggregate stored from landings before ``cutoff``; the days
-    touched by later landings are then recomputed and replaced."""
+    """Daily aggregate stored from landings before ``cutoff``; the later
+    landings then replace only the days they touch."""
     data = DataSet(prepare(spark), folder)
-    path = incremental.daily_aggregate_path(root or new_run_dir(spark, "daily-refresh"))
-    old = Layers(spark, folder)
-    old_fact = gold.fct_all_complaints(
-        curated.curated_call_center_logs(_before(data.call_log_rows, cutoff)),
-        curated.curated_social_media(_before(data.social_posts, cutoff)),
-        curated.curated_website_forms(_before(data.web_form_rows, cutoff)),
-        gold.dim_customers(curated.curated_customers(data.customer_rows), old.as_of),
-        curated.curated_agents(data.agent_roster),
-    )
-    incremental.write_daily_aggregate(gold.agg_daily_complaints(old_fact), path, only_touched_days=False)
-    incoming_keys = _typed_channels(
-        _from(data.call_log_rows, cutoff), _from(data.social_posts, cutoff), _from(data.web_form_rows, cutoff)
-    ).select("channel", "complaint_id").distinct()
-    all_versions = _typed_channels(data.call_log_rows, data.social_posts, data.web_form_rows)
-    incremental.refresh_daily_aggregate(spark, path, old.fact(), incoming_keys, all_versions)
-    return incremental.read_daily_aggregate(spark, path)
+    store = daily_store.DailyAggregateStore(spark, root or new_run_dir(spark, "daily-refresh"))
+    channels = {"call_center": data.call_log_rows, "social_media": data.social_posts, "website": data.web_form_rows}
+    store.apply_and_refresh({c: _before(rows, cutoff) for c, rows in channels.items()})
+    store.apply_and_refresh({c: _from(rows, cutoff) for c, rows in channels.items()})
+    return store.daily()
 
 
 def _refresh(spark: SparkSession, folder: str, root: str | None, run_ts: dt.datetime) -> refresh.Refresh:

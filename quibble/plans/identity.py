@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quibble.functions import normalized_label
 from quibble.operators.components import connected_components
 
 
@@ -13,7 +14,7 @@ def customer_identity_clusters(customer_rows: DataFrame) -> DataFrame:
     after trimming and lower-casing (any landing counts; NULL or empty emails
     link nothing).  cluster_id is the smallest id of the component."""
     ids = customer_rows.where(F.col("customer_id").isNotNull()).select("customer_id")
-    email = F.lower(F.trim(F.col("email")))
+    email = normalized_label(F.col("email"))
     edges = customer_rows.where(F.col("customer_id").isNotNull() & email.isNotNull() & (email != "")).select(
         "customer_id", email.alias("email_key")
     )

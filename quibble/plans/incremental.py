@@ -8,9 +8,8 @@
   curated call table: newest landing wins, ties by the curated rule.
 * :func:`merge_customer_history` keeps a versioned (type-2) history of each
   customer's attributes, closing the replaced version.
-* :func:`refresh_daily_aggregate` recomputes only the request days touched by
-  new or replaced complaints and replaces just those days in the stored daily
-  aggregate, which is partitioned by day.
+* the daily aggregate has its own day-partitioned store
+  (:mod:`quibble.plans.daily_store`).
 
 Every merge is idempotent: rows that already came from the incoming landings
 are removed from the affected buckets before the incoming rows are applied,
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quibble.operators.dedupe import ascending_nulls_last, latest_per_key
-from quibble.plans import curated, gold
+from quibble.plans import curated
 
 DEFAULT_BUCKETS = 16
 BUCKET = "_bucket"
@@ -205,58 +204,3 @@ def merge_customer_history(table: BucketedTable, landed: DataFrame) -> None:
         .unionByName(closed.select(*HISTORY_COLUMNS))
         .unionByName(continued.select(*HISTORY_COLUMNS))
     )
-
-
-# Daily aggregate ---------------------------------------------------------------
-
-DAY = "_day"
-
-
-def daily_aggregate_path(root: str) -> str:
-    return f"{root.rstrip('/')}/agg_daily_complaints"
-
-
-def write_daily_aggregate(daily: DataFrame, path: str, only_touched_days: bool) -> None:
-    """Write the aggregate partitioned by request day; with
-    ``only_touched_days`` the days present in ``daily`` replace their stored
-    partitions and every other day is left alone."""
-    writer = daily.withColumn(DAY, F.to_date("request_day").cast("string")).write.mode("overwrite").partitionBy(DAY)
-    if only_touched_days:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-
-
-def read_daily_aggregate(spark: SparkSession, path: str) -> DataFrame:
-    """The stored aggregate; placeholder rows of emptied days are skipped."""
-    return spark.read.parquet(path).where(F.col("total_complaints") > 0).select(*gold.DAILY_COLUMNS)
-
-
-def touched_days(incoming_keys: DataFrame, all_rows: DataFrame) -> DataFrame:
-    """Request days (NULL included) of every version, old or new, of the
-    complaints that arrived; both the day a complaint leaves and the day it
-    joins must be recomputed."""
-    return all_rows.join(incoming_keys, ["channel", "complaint_id"], "left_semi").select("request_day").distinct()
-
-
-def refresh_daily_aggregate(
-    spark: SparkSession, path: str, fact: DataFrame, incoming_keys: DataFrame, all_versions: DataFrame
-) -> None:
-    """Recompute the days touched by ``incoming_keys`` from ``fact`` (the
-    fact over all rows) and replace only those days in the stored
-    aggregate."""
-    days = touched_days(incoming_keys, all_versions)
-    affected = fact.join(days, fact["request_day"].eqNullSafe(days["request_day"]), "left_semi")
-    recomputed = gold.agg_daily_complaints(affected)
-    # A touched day that no complaint holds any more still needs its stored
-    # partition replaced: it gets a placeholder row that readers skip.
-    emptied = days.join(recomputed, days["request_day"].eqNullSafe(recomputed["request_day"]), "left_anti").select(
-        "request_day",
-        F.lit(None).cast("string").alias("channel"),
-        F.lit(0).cast("bigint").alias("total_complaints"),
-        F.lit(0).cast("bigint").alias("total_resolved"),
-        F.lit(None).cast("double").alias("avg_resolution_hours"),
-        F.lit(0).cast("bigint").alias("total_unresolved"),
-    )
-    staging = f"{path}-staging-{uuid.uuid4().hex[:12]}"
-    recomputed.unionByName(emptied).write.mode("overwrite").parquet(staging)
-    write_daily_aggregate(spark.read.parquet(staging), path, only_touched_days=True)

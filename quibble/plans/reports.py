@@ -105,19 +105,33 @@ def sla_breach_daily(fact: DataFrame) -> DataFrame:
     )
 
 
-def unknown_references(fact: DataFrame, customers_dim: DataFrame, agents: DataFrame) -> DataFrame:
+def unknown_references(
+    fact: DataFrame,
+    customers_dim: DataFrame,
+    agents: DataFrame,
+    customers_bound: DataFrame | None = None,
+    agents_bound: DataFrame | None = None,
+) -> DataFrame:
     """Per channel: complaints with a missing or unknown customer or agent.
 
-    The dimensions are joined as de-duplicated key sets; the agent key set is
-    broadcast when its measured size allows it."""
+    The dimensions are joined as de-duplicated key sets, each broadcast when
+    its size (or the given upper bound) allows it."""
     customer_keys = customers_dim.select(F.col("customer_id").alias("_known_customer")).where(
         F.col("_known_customer").isNotNull()
     ).distinct()
     agent_keys = agents.select(F.col("id").alias("_known_agent")).where(F.col("_known_agent").isNotNull()).distinct()
     flagged = (
         fact.select("channel", "customer_id", "agent_id")
-        .join(customer_keys, F.col("customer_id") == F.col("_known_customer"), "left")
-        .join(size_checked_broadcast(agent_keys), F.col("agent_id") == F.col("_known_agent"), "left")
+        .join(
+            size_checked_broadcast(customer_keys, upper_bound=customers_bound),
+            F.col("customer_id") == F.col("_known_customer"),
+            "left",
+        )
+        .join(
+            size_checked_broadcast(agent_keys, upper_bound=agents_bound),
+            F.col("agent_id") == F.col("_known_agent"),
+            "left",
+        )
     )
     return flagged.groupBy("channel").agg(
         F.count(F.lit(1)).alias("complaints"),

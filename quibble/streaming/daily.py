@@ -1,94 +1,34 @@
 """The daily complaint aggregate kept current from the three channel streams.
 
-Each channel's landed rows arrive as a file stream.  Every micro-batch:
-
-1. is stored in the channel's landed table under a folder named after the
-   batch id (written with ``overwrite``, so a replayed batch after a restart
-   replaces itself instead of adding rows twice);
-2. determines the complaints it brings and the request days of all their
-   versions, old and new;
-3. recomputes just those days from the curated rules over everything landed
-   so far (a re-landed complaint replaces its earlier version, late rows
-   count) and replaces those day partitions of the stored aggregate.
-
-Replaying any batch gives the same stored tables, so the result after all
-input equals the batch aggregate over all rows.
+Each channel's landed rows arrive as a file stream.  Every micro-batch is
+merged into the day-partitioned store of :mod:`quibble.plans.daily_store`:
+the complaints it brings replace their earlier versions (newest landing
+wins, late rows count), and only the request days it touches are recomputed
+and replaced in the stored aggregate.  Replaying a batch after a restart
+drops the rows of its own landings before re-applying them, so the result
+after all input equals the batch aggregate over all rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quibble.functions import day_start
-from quibble.plans import curated, gold, incremental
+from quibble.plans.daily_store import DailyAggregateStore
 
 CHANNEL_TABLES = {"call_center": "call_log_rows", "social_media": "social_posts", "website": "web_form_rows"}
 
 
 class DailyComplaintStreams:
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        customers: DataFrame,
-        roster: DataFrame,
-        schemas: dict[str, T.StructType],
-    ):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
         """``schemas`` gives the landed-row schema of each channel."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.customers = customers
-        self.roster = roster
         self.schemas = schemas
-
-    @property
-    def aggregate_path(self) -> str:
-        return incremental.daily_aggregate_path(self.root)
-
-    def landed_path(self, channel: str) -> str:
-        return f"{self.root}/landed/{channel}"
-
-    def landed(self, channel: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.landed_path(channel)).drop("batch")
-        except Exception:  # nothing landed yet on this channel
-            return self.spark.createDataFrame([], self.schemas[channel])
-
-    def _typed(self, channel: str, rows: DataFrame) -> DataFrame:
-        if channel == "call_center":
-            return curated.type_call_center_logs(rows)
-        if channel == "social_media":
-            return curated.type_social_media(rows)
-        return curated.type_website_forms(rows)
-
-    def _versions(self, channel: str, rows: DataFrame) -> DataFrame:
-        typed = self._typed(channel, rows)
-        key = {"call_center": "call_id", "social_media": "complaint_id", "website": "request_id"}[channel]
-        request = "call_start_time" if channel == "call_center" else "request_date"
-        return typed.select(
-            F.lit(channel).alias("channel"), F.col(key).alias("complaint_id"), day_start(F.col(request)).alias("request_day")
-        )
-
-    def _fact(self) -> DataFrame:
-        return gold.fct_all_complaints(
-            curated.curated_call_center_logs(self.landed("call_center")),
-            curated.curated_social_media(self.landed("social_media")),
-            curated.curated_website_forms(self.landed("website")),
-            gold.dim_customers(curated.curated_customers(self.customers)),
-            curated.curated_agents(self.roster),
-        )
+        self.store = DailyAggregateStore(spark, f"{self.root}/store")
 
     def apply_batch(self, channel: str, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.landed_path(channel)}/batch={batch_id}")
-        arrived = self.spark.read.parquet(f"{self.landed_path(channel)}/batch={batch_id}")
-        incoming = self._versions(channel, arrived).select("channel", "complaint_id").distinct()
-        versions = None
-        for c in CHANNEL_TABLES:
-            part = self._versions(c, self.landed(c))
-            versions = part if versions is None else versions.unionByName(part)
-        incremental.refresh_daily_aggregate(self.spark, self.aggregate_path, self._fact(), incoming, versions)
+        self.store.refresh_days(self.store.apply(channel, batch))
 
     def run(self, channel: str, landing_dir: str, files_per_batch: int | None = None) -> None:
         """Consume the channel's landed files available now; resumes from the
@@ -108,4 +48,4 @@ class DailyComplaintStreams:
             raise query.exception()
 
     def result(self) -> DataFrame:
-        return incremental.read_daily_aggregate(self.spark, self.aggregate_path)
+        return self.store.daily()
