@@ -132,3 +132,294 @@ REFERENCE_SQL = {
     "latest_per_key": LATEST_LANDED_CALLS_SQL,
     "curated_call_center_logs": CURATED_CALL_CENTER_LOGS_SQL,
 }
+
+
+# The complaint fact and what is built on it ------------------------------------
+#
+# Title case, lenient parsing and epoch handling written with DuckDB's own
+# functions.  Word delimiters: white space and ! ? @ " ^ # $ & ~ _ , . : ; + -
+# * % / \ | [ ] ( ) { } < >.
+
+_DELIMS = r'''\s\p{Z}!?@"^#$&~_,.:;+\-*%/\\|\[\](){}<>'''
+
+
+def _title(x: str) -> str:
+    return (
+        f"array_to_string(list_transform(regexp_extract_all({x}, '[^{_DELIMS}]*[{_DELIMS}]|[^{_DELIMS}]+'), "
+        "lambda p: upper(substring(p, 1, 1)) || lower(substring(p, 2))), '')"
+    )
+
+
+def _lenient_ts(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?Z?') "
+        f"THEN try_cast(replace(regexp_replace({x}, 'Z$', ''), 'T', ' ') AS TIMESTAMP) END"
+    )
+
+
+def _lenient_date(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_cast({x} AS DATE) END"
+
+
+def _epoch_or_text(x: str) -> str:
+    n = f"CAST({x} AS HUGEINT)"
+    micros = (
+        f"CASE WHEN {n} < 31536000000 THEN {n} * 1000000 WHEN {n} < 31536000000000 THEN {n} * 1000 "
+        f"WHEN {n} < 31536000000000000 THEN {n} ELSE {n} // 1000 END"
+    )
+    return f"CASE WHEN regexp_full_match({x}, '\\d+') THEN make_timestamp(CAST({micros} AS BIGINT)) ELSE {_lenient_ts(x)} END"
+
+
+def _newest(source: str, key: str, ties: list[str]) -> str:
+    order = ", ".join(["load_timestamp DESC NULLS LAST", *[f"{c} ASC NULLS LAST" for c in ties]])
+    return (
+        f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn "
+        f"FROM {source} WHERE {key} IS NOT NULL) WHERE rn = 1 UNION ALL SELECT * FROM {source} WHERE {key} IS NULL"
+    )
+
+
+_CURATED_CTES = f"""
+agents_typed AS (
+  SELECT iD AS id, experience, state, timezone('UTC', ingestion_timestamp) AS ingestion_timestamp,
+         timezone('UTC', load_timestamp) AS load_timestamp, {_title('NamE')} AS name
+  FROM agent_roster),
+agents AS ({_newest('agents_typed', 'id', ['name', 'experience', 'state', 'ingestion_timestamp'])}),
+customers_typed AS (
+  SELECT customer_id, name, email, Gender AS gender, CAST(date_of_birth AS DATE) AS date_of_birth,
+         CAST(signup_date AS DATE) AS signup_date, address, source_file, ingestion_timestamp,
+         timezone('UTC', load_timestamp) AS load_timestamp
+  FROM customer_rows),
+customers AS ({_newest('customers_typed', 'customer_id',
+                       ['name', 'email', 'gender', 'date_of_birth', 'signup_date', 'address', 'source_file',
+                        'ingestion_timestamp'])}),
+calls_typed AS (
+  SELECT complaint_category, unnamed_0 AS record_id, CAST(CAST(agent_id AS DECIMAL(38, 0)) AS BIGINT) AS agent_id,
+         call_id, CAST(callLogsGenerationDate AS DATE) AS call_logs_generation_date,
+         CAST(call_end_time AS TIMESTAMP) AS call_end_time, CAST(call_start_time AS TIMESTAMP) AS call_start_time,
+         customer_id, resolutionstatus AS resolution_status, source_file,
+         timezone('UTC', ingestion_timestamp) AS ingestion_timestamp, timezone('UTC', load_timestamp) AS load_timestamp
+  FROM call_log_rows),
+calls AS ({_newest('calls_typed', 'call_id',
+                   ['source_file', 'record_id', 'complaint_category', 'agent_id', 'call_logs_generation_date',
+                    'call_end_time', 'call_start_time', 'customer_id', 'resolution_status', 'ingestion_timestamp'])}),
+social_typed AS (
+  SELECT complaint_id, customer_id, CAST(CAST(agent_id AS DECIMAL(38, 0)) AS BIGINT) AS agent_id, media_channel,
+         resolutionstatus AS resolution_status, source_file, {_title('complaint_category')} AS complaint_category,
+         {_lenient_ts("nullif(request_date, '')")} AS request_date,
+         {_lenient_ts("nullif(resolution_date, '')")} AS resolution_date,
+         {_lenient_date("nullif(MediaComplaintGenerationDate, '')")} AS complaint_generation_date,
+         {_epoch_or_text("nullif(CAST(ingestion_timestamp AS VARCHAR), '')")} AS ingestion_timestamp,
+         timezone('UTC', load_timestamp) AS load_timestamp
+  FROM social_posts),
+social AS ({_newest('social_typed', 'complaint_id',
+                    ['source_file', 'customer_id', 'agent_id', 'media_channel', 'resolution_status',
+                     'complaint_category', 'request_date', 'resolution_date', 'complaint_generation_date',
+                     'ingestion_timestamp'])}),
+web_typed AS (
+  SELECT request_id, customer_id, CAST(CAST(agent_id AS DECIMAL(38, 0)) AS BIGINT) AS agent_id,
+         resolutionstatus AS resolution_status, source_table AS source_file,
+         {_title('complaint_category')} AS complaint_category,
+         {_lenient_ts("nullif(request_date, '')")} AS request_date,
+         {_lenient_ts("nullif(resolution_date, '')")} AS resolution_date,
+         {_lenient_date("nullif(webFormGenerationDate, '')")} AS webform_generation_date,
+         {_epoch_or_text("nullif(CAST(ingestion_timestamp AS VARCHAR), '')")} AS ingestion_timestamp,
+         timezone('UTC', load_timestamp) AS load_timestamp
+  FROM web_form_rows),
+web AS ({_newest('web_typed', 'request_id',
+                 ['source_file', 'customer_id', 'agent_id', 'resolution_status', 'complaint_category',
+                  'request_date', 'resolution_date', 'webform_generation_date', 'ingestion_timestamp'])})
+"""
+
+_GOLD_CTES = f"""{_CURATED_CTES},
+dim_customers AS (
+  SELECT customer_id, {_title('name')} AS customer_name, lower(email) AS email, gender, address, date_of_birth,
+         signup_date, CAST(year(DATE '2024-07-01') - year(date_of_birth) AS BIGINT) AS age,
+         CAST(date_diff('day', signup_date, DATE '2024-07-01') AS BIGINT) AS days_since_signup
+  FROM customers),
+dim_customers_segmented AS (
+  SELECT *,
+         CASE WHEN age < 25 THEN 'Youth' WHEN age BETWEEN 25 AND 44 THEN 'Adult'
+              WHEN age BETWEEN 45 AND 64 THEN 'Middle-Aged' ELSE 'Senior' END AS age_segment,
+         CASE WHEN days_since_signup < 180 THEN 'New' WHEN days_since_signup BETWEEN 180 AND 1095 THEN 'Regular'
+              ELSE 'Loyal' END AS tenure_segment
+  FROM dim_customers),
+dims AS (SELECT *, age_segment || '_' || tenure_segment AS customer_segment FROM dim_customers_segmented),
+complaints AS (
+  SELECT 'call_center' AS channel, call_id AS complaint_id, customer_id, agent_id, complaint_category,
+         call_start_time AS request_date, call_end_time AS resolution_date, resolution_status FROM calls
+  UNION ALL
+  SELECT 'social_media', complaint_id, customer_id, agent_id, complaint_category, request_date, resolution_date,
+         resolution_status FROM social
+  UNION ALL
+  SELECT 'website', request_id, customer_id, agent_id, complaint_category, request_date, resolution_date,
+         resolution_status FROM web),
+fact AS (
+  SELECT u.channel, u.complaint_id, u.customer_id, u.agent_id, u.complaint_category, u.request_date,
+         u.resolution_date, u.resolution_status, c.customer_name, c.email AS customer_email,
+         c.gender AS customer_gender, c.address AS customer_address, c.signup_date, c.date_of_birth,
+         c.customer_segment, a.name AS agent_name, a.experience AS agent_experience, a.state AS agent_state,
+         u.resolution_date IS NOT NULL AS resolved_flag,
+         date_diff('hour', u.request_date, u.resolution_date) AS resolution_hours,
+         date_trunc('day', u.request_date) AS request_day
+  FROM complaints u
+  LEFT JOIN dims c ON u.customer_id = c.customer_id
+  LEFT JOIN agents a ON u.agent_id = a.id)
+"""
+
+
+def _with(select: str) -> str:
+    return f"WITH {_GOLD_CTES}\n{select}"
+
+
+_LABEL = "lower(regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))"
+
+CURATED_AGENTS_SQL = _with("SELECT * FROM agents")
+CURATED_CUSTOMERS_SQL = _with("SELECT * FROM customers")
+CURATED_SOCIAL_MEDIA_SQL = _with("SELECT * FROM social")
+CURATED_WEBSITE_FORMS_SQL = _with("SELECT * FROM web")
+DIM_AGENTS_SQL = _with(f"SELECT id AS agent_id, experience, state, {_title('name')} AS agent_name FROM agents")
+DIM_CUSTOMERS_SQL = _with("SELECT * FROM dims")
+FCT_ALL_COMPLAINTS_SQL = _with("SELECT * FROM fact")
+AGG_DAILY_COMPLAINTS_SQL = _with("""
+SELECT request_day, channel, count(*) AS total_complaints, count(*) FILTER (WHERE resolved_flag) AS total_resolved,
+       avg(resolution_hours) AS avg_resolution_hours, count(*) FILTER (WHERE NOT resolved_flag) AS total_unresolved
+FROM fact GROUP BY request_day, channel""")
+AGG_AGENT_PERFORMANCE_SQL = _with("""
+SELECT agent_id, agent_name, agent_experience, agent_state, count(*) AS total_complaints,
+       count(*) FILTER (WHERE resolved_flag) AS total_resolved, avg(resolution_hours) AS avg_resolution_hours,
+       count(*) FILTER (WHERE resolution_hours <= 24) AS cases_resolved_within_24h
+FROM fact GROUP BY agent_id, agent_name, agent_experience, agent_state""")
+COMPLAINTS_BY_SEGMENT_SQL = _with("""
+SELECT customer_segment, channel, count(*) AS complaints, count(*) FILTER (WHERE resolved_flag) AS resolved,
+       avg(resolution_hours) AS avg_resolution_hours
+FROM fact GROUP BY customer_segment, channel""")
+SEGMENT_POPULATION_SQL = _with("""
+SELECT customer_segment, count(*) AS customers, count(age) AS with_birth_date, avg(age) AS avg_age
+FROM dims GROUP BY customer_segment""")
+CATEGORY_RESOLUTION_SUMMARY_SQL = _with(f"""
+SELECT channel, {_LABEL.format(x='complaint_category')} AS category, count(*) AS complaints,
+       count(*) FILTER (WHERE resolved_flag) AS resolved, avg(resolution_hours) AS avg_resolution_hours
+FROM fact GROUP BY ALL""")
+MONTHLY_CHANNEL_TREND_SQL = _with("""
+SELECT CAST(date_trunc('month', request_day) AS DATE) AS month, channel, count(*) AS complaints,
+       count(*) FILTER (WHERE resolved_flag) AS resolved, count(DISTINCT customer_id) AS customers
+FROM fact GROUP BY ALL""")
+HOURLY_REQUEST_PROFILE_SQL = _with("""
+SELECT channel, CAST(isodow(request_date) AS INTEGER) AS weekday, CAST(hour(request_date) AS INTEGER) AS hour,
+       count(*) AS complaints
+FROM fact WHERE request_date IS NOT NULL GROUP BY ALL""")
+AGENT_STATE_SUMMARY_SQL = _with("""
+SELECT agent_state, agent_experience, count(DISTINCT agent_id) AS agents, count(*) AS complaints,
+       count(*) FILTER (WHERE resolved_flag) AS resolved, avg(resolution_hours) AS avg_resolution_hours,
+       count(*) FILTER (WHERE resolution_hours <= 24) AS within_24h
+FROM fact GROUP BY agent_state, agent_experience""")
+SLA_BREACH_DAILY_SQL = _with("""
+SELECT request_day, channel, count(*) AS timed, count(*) FILTER (WHERE resolution_hours > 24) AS breached,
+       (count(*) FILTER (WHERE resolution_hours > 24)) / count(*) AS breach_share
+FROM fact WHERE resolution_hours IS NOT NULL GROUP BY request_day, channel""")
+UNKNOWN_REFERENCES_SQL = _with("""
+SELECT channel, count(*) AS complaints,
+       count(*) FILTER (WHERE customer_id IS NULL) AS null_customer,
+       count(*) FILTER (WHERE customer_id IS NOT NULL
+                        AND customer_id NOT IN (SELECT customer_id FROM dims WHERE customer_id IS NOT NULL))
+         AS unknown_customer,
+       count(*) FILTER (WHERE agent_id IS NULL) AS null_agent,
+       count(*) FILTER (WHERE agent_id IS NOT NULL AND agent_id NOT IN (SELECT id FROM agents WHERE id IS NOT NULL))
+         AS unknown_agent
+FROM fact GROUP BY channel""")
+CUSTOMER_COMPLAINT_SUMMARY_SQL = _with("""
+SELECT customer_id, count(*) AS complaints,
+       count(*) FILTER (WHERE channel = 'call_center') AS call_center,
+       count(*) FILTER (WHERE channel = 'social_media') AS social_media,
+       count(*) FILTER (WHERE channel = 'website') AS website,
+       count(*) FILTER (WHERE resolved_flag) AS resolved,
+       min(request_date) AS first_request, max(request_date) AS last_request
+FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id""")
+CROSS_CHANNEL_CUSTOMERS_SQL = _with("""
+SELECT * FROM (
+  SELECT customer_id, count(*) FILTER (WHERE channel = 'call_center') AS call_center,
+         count(*) FILTER (WHERE channel = 'social_media') AS social_media,
+         count(*) FILTER (WHERE channel = 'website') AS website
+  FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id)
+WHERE call_center > 0 AND social_media > 0 AND website > 0""")
+FIRST_CONTACT_CHANNEL_SQL = _with("""
+SELECT customer_id, channel AS first_channel, complaint_id AS first_complaint_id, request_date AS first_request
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+                                   ORDER BY request_date, channel, complaint_id NULLS FIRST) AS rn
+      FROM fact WHERE customer_id IS NOT NULL AND request_date IS NOT NULL)
+WHERE rn = 1""")
+CUSTOMER_COMPLAINT_GAPS_SQL = _with("""
+SELECT channel, complaint_id, customer_id, request_date, prev_request_date,
+       date_diff('second', prev_request_date, request_date) AS gap_seconds
+FROM (SELECT channel, complaint_id, customer_id, request_date,
+             lag(request_date) OVER (PARTITION BY customer_id
+                                     ORDER BY request_date, channel, complaint_id NULLS FIRST) AS prev_request_date
+      FROM fact WHERE customer_id IS NOT NULL AND request_date IS NOT NULL)""")
+AGENT_DAILY_WORKLOAD_SQL = _with("""
+SELECT agent_id, request_day, count(*) AS complaints, count(*) FILTER (WHERE resolved_flag) AS resolved,
+       count(DISTINCT customer_id) AS customers
+FROM fact WHERE agent_id IS NOT NULL AND request_day IS NOT NULL GROUP BY agent_id, request_day""")
+STATUS_VS_RESOLUTION_SQL = _with(f"""
+SELECT channel, {_LABEL.format(x='resolution_status')} AS status, resolved_flag, count(*) AS complaints
+FROM fact GROUP BY ALL""")
+TOP_CATEGORIES_PER_CHANNEL_SQL = _with(f"""
+SELECT channel, CAST(rank AS INTEGER) AS rank, category, complaints FROM (
+  SELECT channel, category, complaints,
+         row_number() OVER (PARTITION BY channel ORDER BY complaints DESC, category) AS rank
+  FROM (SELECT channel, {_LABEL.format(x='complaint_category')} AS category, count(*) AS complaints
+        FROM fact WHERE complaint_category IS NOT NULL GROUP BY ALL))
+WHERE rank <= 5""")
+TOP_AGENTS_PER_STATE_SQL = _with("""
+SELECT agent_state, CAST(rank AS INTEGER) AS rank, agent_id, agent_name, total_resolved FROM (
+  SELECT agent_state, agent_id, agent_name, total_resolved,
+         row_number() OVER (PARTITION BY agent_state ORDER BY total_resolved DESC, agent_id) AS rank
+  FROM (SELECT agent_id, agent_name, agent_experience, agent_state,
+               count(*) FILTER (WHERE resolved_flag) AS total_resolved
+        FROM fact GROUP BY agent_id, agent_name, agent_experience, agent_state)
+  WHERE agent_id IS NOT NULL AND agent_state IS NOT NULL)
+WHERE rank <= 3""")
+RESOLUTION_HOURS_DISTRIBUTION_SQL = _with("""
+SELECT channel, resolution_hours, complaints,
+       CASE WHEN resolution_hours IS NOT NULL THEN
+         sum(complaints) FILTER (WHERE resolution_hours IS NOT NULL) OVER (
+           PARTITION BY channel, resolution_hours IS NULL ORDER BY resolution_hours
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / sum(complaints) FILTER (WHERE resolution_hours IS NOT NULL) OVER (PARTITION BY channel) END
+         AS cumulative_share
+FROM (SELECT channel, resolution_hours, count(*) AS complaints FROM fact GROUP BY ALL)""")
+EMAIL_COLLISIONS_SQL = _with("""
+SELECT email, count(*) AS n_customers, list_sort(list(customer_id)) AS customer_ids
+FROM (SELECT DISTINCT email, customer_id FROM dims WHERE email IS NOT NULL AND customer_id IS NOT NULL)
+GROUP BY email HAVING count(*) >= 2""")
+
+REFERENCE_SQL.update(
+    {
+        "curated_agents": CURATED_AGENTS_SQL,
+        "curated_customers": CURATED_CUSTOMERS_SQL,
+        "curated_social_media": CURATED_SOCIAL_MEDIA_SQL,
+        "curated_website_forms": CURATED_WEBSITE_FORMS_SQL,
+        "dim_agents": DIM_AGENTS_SQL,
+        "dim_customers": DIM_CUSTOMERS_SQL,
+        "fct_all_complaints": FCT_ALL_COMPLAINTS_SQL,
+        "agg_daily_complaints": AGG_DAILY_COMPLAINTS_SQL,
+        "agg_agent_performance": AGG_AGENT_PERFORMANCE_SQL,
+        "complaints_by_segment": COMPLAINTS_BY_SEGMENT_SQL,
+        "segment_population": SEGMENT_POPULATION_SQL,
+        "category_resolution_summary": CATEGORY_RESOLUTION_SUMMARY_SQL,
+        "monthly_channel_trend": MONTHLY_CHANNEL_TREND_SQL,
+        "hourly_request_profile": HOURLY_REQUEST_PROFILE_SQL,
+        "agent_state_summary": AGENT_STATE_SUMMARY_SQL,
+        "sla_breach_daily": SLA_BREACH_DAILY_SQL,
+        "unknown_references": UNKNOWN_REFERENCES_SQL,
+        "customer_complaint_summary": CUSTOMER_COMPLAINT_SUMMARY_SQL,
+        "cross_channel_customers": CROSS_CHANNEL_CUSTOMERS_SQL,
+        "first_contact_channel": FIRST_CONTACT_CHANNEL_SQL,
+        "customer_complaint_gaps": CUSTOMER_COMPLAINT_GAPS_SQL,
+        "agent_daily_workload": AGENT_DAILY_WORKLOAD_SQL,
+        "status_vs_resolution": STATUS_VS_RESOLUTION_SQL,
+        "top_categories_per_channel": TOP_CATEGORIES_PER_CHANNEL_SQL,
+        "top_agents_per_state": TOP_AGENTS_PER_STATE_SQL,
+        "resolution_hours_distribution": RESOLUTION_HOURS_DISTRIBUTION_SQL,
+        "email_collisions": EMAIL_COLLISIONS_SQL,
+    }
+)

@@ -12,17 +12,9 @@ from quibble import jobs
 from quibble.plans.reference_sql import DUPLICATE_CALL_KEYS_SQL, REFERENCE_SQL
 from quibble.sources.tables import LANDED_TABLES, CONTROL_TABLES
 
-JOBS = {
-    "layer_row_counts": jobs.layer_row_counts,
-    "load_audit": jobs.load_audit,
-    "file_manifest": jobs.file_manifest,
-    "scan_landing_source": jobs.scan_landing_source,
-    "reject_bad_inputs": jobs.reject_bad_inputs,
-    "load_raw_once": jobs.due_landed_files,
-    "discover_form_tables": jobs.discover_form_tables,
-    "latest_per_key": jobs.latest_landed_calls,
-    "curated_call_center_logs": jobs.curated_call_center_logs,
-}
+# Jobs whose function name differs from the name their statement is filed under.
+RENAMED = {"latest_per_key": jobs.latest_landed_calls, "load_raw_once": jobs.due_landed_files}
+JOBS = {name: RENAMED.get(name) or getattr(jobs, name) for name in REFERENCE_SQL}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -46,6 +38,10 @@ def normalise(rows) -> list[tuple]:
             return v.isoformat()
         if isinstance(v, Decimal):
             return int(v) if v == v.to_integral_value() else float(v)
+        if isinstance(v, float):
+            return round(v, 9)
+        if isinstance(v, list):
+            return tuple(v)
         return v
 
     out = [tuple(cell(v) for v in row) for row in rows]
