@@ -423,3 +423,207 @@ REFERENCE_SQL.update(
         "email_collisions": EMAIL_COLLISIONS_SQL,
     }
 )
+
+
+# Checks, calendars, audits and histories -----------------------------------------
+
+
+def _not_null(table: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, 'not_null' AS check_name, "
+            f"count(*) FILTER (WHERE {column} IS NULL) AS failures FROM {table}")
+
+
+def _unique(table: str, column: str) -> str:
+    return (f"SELECT '{table}', '{column}', 'unique', count(*) FILTER (WHERE n > 1) FROM "
+            f"(SELECT {column}, count(*) AS n FROM {table} WHERE {column} IS NOT NULL GROUP BY {column})")
+
+
+def _checks(declared: list[tuple[str, str, list[str], list[str]]]) -> str:
+    parts = []
+    for table, source, not_null, unique in declared:
+        parts += [_not_null(source, c).replace(f"'{source}' AS table_name", f"'{table}' AS table_name") for c in not_null]
+        parts += [_unique(source, c).replace(f"SELECT '{source}',", f"SELECT '{table}',", 1) for c in unique]
+    body = "\nUNION ALL\n".join(parts)
+    return _with(f"SELECT table_name, column_name, check_name, failures, failures = 0 AS passed FROM ({body})")
+
+
+CHECK_CURATED_LAYER_SQL = _checks([
+    ("agents", "agents", ["id", "name", "ingestion_timestamp", "load_timestamp"], ["id"]),
+    ("call_center_logs", "calls", ["record_id", "agent_id", "customer_id", "call_id", "ingestion_timestamp",
+                                   "load_timestamp"], ["record_id", "call_id"]),
+    ("customers", "customers", ["customer_id", "name", "email", "signup_date"], ["customer_id", "email"]),
+    ("social_media", "social", ["complaint_id", "customer_id", "agent_id", "media_channel"], ["complaint_id"]),
+    ("website_complaint_forms", "web", ["request_id", "customer_id", "agent_id", "complaint_category"],
+     ["request_id"]),
+])
+
+CHECK_GOLD_LAYER_SQL = _checks([
+    ("fct_all_complaints", "fact", ["complaint_id", "channel", "customer_id", "agent_id"], []),
+    ("dim_customers", "dims", ["customer_id"], ["customer_id"]),
+    ("dim_agents", "agents", ["id"], ["id"]),
+]).replace("'dim_agents' AS table_name, 'id' AS column_name", "'dim_agents' AS table_name, 'agent_id' AS column_name"
+           ).replace("SELECT 'dim_agents', 'id', 'unique'", "SELECT 'dim_agents', 'agent_id', 'unique'")
+
+PREVIEW_COMPLAINTS_SQL = _with("SELECT * FROM fact ORDER BY channel NULLS FIRST, complaint_id NULLS FIRST LIMIT 10")
+
+DAILY_OPEN_BACKLOG_SQL = _with("""
+SELECT c.channel, CAST(d.day AS DATE) AS day,
+       count(f.channel) AS open_complaints
+FROM (SELECT DISTINCT channel FROM fact WHERE request_date IS NOT NULL) c
+CROSS JOIN range(DATE '2024-01-01', DATE '2024-07-01', INTERVAL 1 DAY) d(day)
+LEFT JOIN fact f
+  ON f.channel = c.channel AND f.request_date IS NOT NULL
+ AND f.request_date < d.day + INTERVAL 1 DAY
+ AND (f.resolution_date IS NULL OR f.resolution_date >= d.day + INTERVAL 1 DAY)
+GROUP BY c.channel, d.day""")
+
+ROLLING_7DAY_VOLUME_SQL = _with("""
+SELECT * FROM (WITH daily AS (SELECT channel, CAST(request_day AS DATE) AS day, count(*) AS n FROM fact
+               WHERE request_day IS NOT NULL GROUP BY ALL),
+grid AS (SELECT c.channel, CAST(d.day AS DATE) AS day
+         FROM (SELECT DISTINCT channel FROM daily) c
+         CROSS JOIN range((SELECT min(day) FROM daily), (SELECT max(day) FROM daily) + INTERVAL 1 DAY,
+                          INTERVAL 1 DAY) d(day)),
+filled AS (SELECT g.channel, g.day, coalesce(daily.n, 0) AS complaints
+           FROM grid g LEFT JOIN daily ON g.channel = daily.channel AND g.day = daily.day)
+SELECT channel, day, complaints,
+       sum(complaints) OVER (PARTITION BY channel ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+         AS trailing_7d
+FROM filled)""")
+
+ARRIVAL_LAG_PROFILE_SQL = _with("""
+SELECT channel, CAST(date_diff('day', CAST(request AS DATE), CAST(load_timestamp AS DATE)) AS INTEGER) AS lag_days,
+       count(*) AS complaints
+FROM (SELECT 'call_center' AS channel, call_start_time AS request, load_timestamp FROM calls
+      UNION ALL SELECT 'social_media', request_date, load_timestamp FROM social
+      UNION ALL SELECT 'website', request_date, load_timestamp FROM web)
+WHERE request IS NOT NULL GROUP BY ALL""")
+
+WEB_FORM_TABLE_COVERAGE_SQL = f"""
+SELECT t.table_name, count(w.source_table) AS rows_landed, count(DISTINCT w.request_id) AS requests,
+       min({_lenient_ts('w.request_date')}) AS first_request, max({_lenient_ts('w.request_date')}) AS last_request
+FROM (SELECT table_name FROM form_tables WHERE table_schema = 'public' AND table_name LIKE 'web_form_request_%') t
+LEFT JOIN web_form_rows w ON w.source_table = t.table_name
+GROUP BY t.table_name"""
+
+UNPARSED_DATE_VALUES_SQL = f"""
+SELECT channel, column_name, raw_value, count(*) AS rows FROM (
+  SELECT 'social_media' AS channel, 'request_date' AS column_name, request_date AS raw_value,
+         {_lenient_ts('request_date')} IS NULL AS lost FROM social_posts
+  UNION ALL SELECT 'social_media', 'resolution_date', resolution_date, {_lenient_ts('resolution_date')} IS NULL
+  FROM social_posts
+  UNION ALL SELECT 'social_media', 'MediaComplaintGenerationDate', MediaComplaintGenerationDate,
+         {_lenient_date('MediaComplaintGenerationDate')} IS NULL FROM social_posts
+  UNION ALL SELECT 'website', 'request_date', request_date, {_lenient_ts('request_date')} IS NULL FROM web_form_rows
+  UNION ALL SELECT 'website', 'resolution_date', resolution_date, {_lenient_ts('resolution_date')} IS NULL
+  FROM web_form_rows
+  UNION ALL SELECT 'website', 'webFormGenerationDate', webFormGenerationDate,
+         {_lenient_date('webFormGenerationDate')} IS NULL FROM web_form_rows)
+WHERE raw_value IS NOT NULL AND raw_value <> '' AND lost
+GROUP BY ALL"""
+
+AGENT_ROSTER_CHANGES_SQL = f"""
+WITH typed AS (
+  SELECT iD AS id, experience, state, ingestion_timestamp, load_timestamp, {_title('NamE')} AS name
+  FROM agent_roster WHERE iD IS NOT NULL),
+per_snapshot AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY id, load_timestamp
+      ORDER BY name NULLS LAST, experience NULLS LAST, state NULLS LAST, ingestion_timestamp NULLS LAST) AS rn
+    FROM typed) WHERE rn = 1),
+compared AS (
+  SELECT id, load_timestamp,
+         lag(state) OVER w AS old_state, state AS new_state,
+         lag(experience) OVER w AS old_experience, experience AS new_experience,
+         lag(load_timestamp) OVER w AS previous
+  FROM per_snapshot WINDOW w AS (PARTITION BY id ORDER BY load_timestamp))
+SELECT id AS agent_id, load_timestamp AS changed_at, old_state, new_state, old_experience, new_experience
+FROM compared
+WHERE previous IS NOT NULL
+  AND (old_state IS DISTINCT FROM new_state OR old_experience IS DISTINCT FROM new_experience)"""
+
+
+def _duplicates(source: str, table: str, key: str, columns: str) -> str:
+    return (
+        f"SELECT '{source}' AS source, CAST({key} AS VARCHAR) AS business_key, count(*) AS n_rows, "
+        f"count(DISTINCT load_timestamp) AS n_loads, count(DISTINCT ({columns})) = 1 AS identical "
+        f"FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"
+    )
+
+
+DUPLICATE_LANDING_KEYS_SQL = "\nUNION ALL\n".join([
+    _duplicates("customers", "customer_rows", "customer_id",
+                "customer_id, name, email, Gender, date_of_birth, signup_date, address, source_file, "
+                "ingestion_timestamp, load_timestamp"),
+    _duplicates("agents", "agent_roster", "iD", "iD, NamE, experience, state, ingestion_timestamp, load_timestamp"),
+    _duplicates("call_center_logs", "call_log_rows", "call_id",
+                "unnamed_0, call_id, customer_id, agent_id, complaint_category, resolutionstatus, call_start_time, "
+                "call_end_time, callLogsGenerationDate, source_file, ingestion_timestamp, load_timestamp"),
+    _duplicates("social_media", "social_posts", "complaint_id",
+                "complaint_id, customer_id, agent_id, media_channel, resolutionstatus, complaint_category, "
+                "request_date, resolution_date, MediaComplaintGenerationDate, source_file, ingestion_timestamp, "
+                "load_timestamp"),
+    _duplicates("website_complaints", "web_form_rows", "request_id",
+                "request_id, customer_id, agent_id, resolutionstatus, complaint_category, request_date, "
+                "resolution_date, webFormGenerationDate, source_table, ingestion_timestamp, load_timestamp"),
+])
+
+CUSTOMER_HISTORY_SCD2_SQL = """
+WITH ordered AS (
+  SELECT customer_id, name, email, Gender AS gender, date_of_birth, signup_date, address,
+         load_timestamp AS valid_from,
+         row_number() OVER w AS pos,
+         lag(name) OVER w AS p_name, lag(email) OVER w AS p_email, lag(Gender) OVER w AS p_gender,
+         lag(date_of_birth) OVER w AS p_dob, lag(signup_date) OVER w AS p_signup, lag(address) OVER w AS p_address
+  FROM customer_rows WHERE customer_id IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_id ORDER BY load_timestamp, name NULLS LAST, email NULLS LAST,
+               Gender NULLS LAST, date_of_birth NULLS LAST, signup_date NULLS LAST, address NULLS LAST)),
+starts AS (
+  SELECT * FROM ordered
+  WHERE pos = 1 OR name IS DISTINCT FROM p_name OR email IS DISTINCT FROM p_email
+     OR gender IS DISTINCT FROM p_gender OR date_of_birth IS DISTINCT FROM p_dob
+     OR signup_date IS DISTINCT FROM p_signup OR address IS DISTINCT FROM p_address),
+versions AS (
+  SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY pos) AS INTEGER) AS version,
+         name, email, gender, date_of_birth, signup_date, address, valid_from,
+         lead(valid_from) OVER (PARTITION BY customer_id ORDER BY pos) AS valid_to
+  FROM starts)
+SELECT *, valid_to IS NULL AS is_current FROM versions"""
+
+EARLIEST_LANDED_CALLS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY call_id
+    ORDER BY load_timestamp ASC NULLS LAST, source_file ASC NULLS LAST, unnamed_0 ASC NULLS LAST,
+             customer_id ASC NULLS LAST, agent_id ASC NULLS LAST, complaint_category ASC NULLS LAST,
+             resolutionstatus ASC NULLS LAST, call_start_time ASC NULLS LAST, call_end_time ASC NULLS LAST,
+             callLogsGenerationDate ASC NULLS LAST, ingestion_timestamp ASC NULLS LAST) AS rn
+  FROM call_log_rows WHERE call_id IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT * FROM call_log_rows WHERE call_id IS NULL
+"""
+
+ALL_LANDED_CALLS_SQL = "SELECT * FROM call_log_rows"
+
+REFERENCE_SQL.update(
+    {
+        "check_curated_layer": CHECK_CURATED_LAYER_SQL,
+        "check_gold_layer": CHECK_GOLD_LAYER_SQL,
+        "preview_complaints": PREVIEW_COMPLAINTS_SQL,
+        "daily_open_backlog": DAILY_OPEN_BACKLOG_SQL,
+        "rolling_7day_volume": ROLLING_7DAY_VOLUME_SQL,
+        "arrival_lag_profile": ARRIVAL_LAG_PROFILE_SQL,
+        "web_form_table_coverage": WEB_FORM_TABLE_COVERAGE_SQL,
+        "unparsed_date_values": UNPARSED_DATE_VALUES_SQL,
+        "agent_roster_changes": AGENT_ROSTER_CHANGES_SQL,
+        "duplicate_landing_keys": DUPLICATE_LANDING_KEYS_SQL,
+        "customer_history_scd2": CUSTOMER_HISTORY_SCD2_SQL,
+        # Merged and streamed results must equal their batch statements.
+        "upsert_curated_complaints": CURATED_CALL_CENTER_LOGS_SQL,
+        "incremental_daily_refresh": AGG_DAILY_COMPLAINTS_SQL,
+        "stream_daily_complaints": AGG_DAILY_COMPLAINTS_SQL,
+        "stream_dedupe_call_logs": EARLIEST_LANDED_CALLS_SQL,
+        "stream_landing_to_raw": ALL_LANDED_CALLS_SQL,
+    }
+)
