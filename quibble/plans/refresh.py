@@ -244,7 +244,7 @@ class Refresh:
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The most recently published version of a gold table."""
-    entries = spark.read.parquet(f"{root.rstrip('/')}/published")
+    entries = spark.read.option("recursiveFileLookup", "true").parquet(f"{root.rstrip('/')}/published")
     latest = entries.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
     if latest is None:
         raise FileNotFoundError(f"nothing published under {root}")
