@@ -3,9 +3,9 @@
 Tables are discovered from the database catalog by name pattern
 (``web_form_request_%``, where ``_`` matches any one character), read whole,
 tagged with their table name and landed as Parquet per load date, one file
-per table.  All tables are read and written in one job; if that job fails,
-the tables are retried one by one so that a failing table is recorded as a
-reject and the others still land.
+per table.  Tables are read and written in batches, one job per batch; if a
+batch fails, its tables are retried one by one so that a failing table is
+recorded as a reject and the others still land.
 
 ``read_table`` defaults to Spark's JDBC source; any function from a table
 name to a DataFrame can stand in for it.
@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +32,10 @@ WEB_FIELDS = [
     "webFormGenerationDate",
 ]
 
+# Tables read and written by one job: keeps each plan small while still
+# reading many tables in parallel.
+TABLES_PER_JOB = 64
+
 CATALOG_QUERY = (
     "SELECT table_schema, table_name, table_type FROM information_schema.tables"
 )
@@ -63,6 +66,14 @@ def _tagged(read_table: Callable[[str], DataFrame], table: str, run_ts: dt.datet
     )
 
 
+def _union_tree(parts: list[DataFrame]) -> DataFrame:
+    """Positional union of equally shaped frames, combined pairwise so each
+    plan is analysed O(log n) times instead of once per added part."""
+    while len(parts) > 1:
+        parts = [parts[i].union(parts[i + 1]) if i + 1 < len(parts) else parts[i] for i in range(0, len(parts), 2)]
+    return parts[0]
+
+
 def _write(rows: DataFrame, path: str) -> None:
     (
         rows.repartition("load_date", "source_table")
@@ -80,19 +91,21 @@ def ingest_web_forms(
     landing_root: str,
     run_ts: dt.datetime,
     schema: str = "public",
+    tables_per_job: int = TABLES_PER_JOB,
 ) -> tuple[str, DataFrame]:
-    """Land every discovered web-form table; returns the landing path and
-    the rejected tables with their error."""
+    """Land every discovered web-form table, ``tables_per_job`` tables per
+    Spark job; returns the landing path and the rejected tables with their
+    error."""
     tables = [r.table_name for r in discover_form_tables(catalog, schema).orderBy("position").collect()]
     path = f"{landing_root.rstrip('/')}/website_complaints"
     rejects: list[tuple[str, str]] = []
-    if tables:
+    for start in range(0, len(tables), tables_per_job):
+        batch = tables[start : start + tables_per_job]
         try:
-            # Every part has the same columns in the same order, so a
-            # positional union avoids re-resolving names for each table.
-            _write(reduce(DataFrame.union, [_tagged(read_table, t, run_ts) for t in tables]), path)
+            # Every part has the same columns in the same order.
+            _write(_union_tree([_tagged(read_table, t, run_ts) for t in batch]), path)
         except Exception:
-            for table in tables:
+            for table in batch:
                 try:
                     _write(_tagged(read_table, table, run_ts), path)
                 except Exception as error:  # one bad table must not stop the others
