@@ -3,12 +3,14 @@
 A check report has one row per check: ``(table_name, column_name,
 check_name, failures, passed)``.
 
-* ``not_null``: failures is the number of NULL rows.  All not-null checks of a
-  table run in one pass (one aggregate with a ``count_if`` per column).
+* ``not_null``: failures is the number of NULL rows;
 * ``unique``: failures is the number of distinct non-NULL values that occur
-  more than once.  It is a grouped count with map-side partial aggregation, so
-  a value held by a large share of rows is pre-counted on every partition
-  before the shuffle.
+  more than once.
+
+``table_checks`` runs every check of a table in one pass with one grouped
+count, partially aggregated on every partition before the shuffle, so a value
+held by a large share of rows is pre-counted where it lies.  The single-check
+helpers below do the same for one column.
 """
 
 from __future__ import annotations
@@ -61,12 +63,46 @@ def unique_check(df: DataFrame, table: str, column: str) -> DataFrame:
 def table_checks(
     df: DataFrame, table: str, not_null: Sequence[str] = (), unique: Sequence[str] = ()
 ) -> list[DataFrame]:
-    """The checks declared for one table."""
-    parts = []
-    if not_null:
-        parts.append(not_null_checks(df, table, not_null))
-    parts.extend(unique_check(df, table, c) for c in unique)
-    return parts
+    """All declared checks of one table in a single pass over it.
+
+    Each row is stacked into one (column, value) cell per checked column; a
+    column that is only checked for NULLs contributes just a NULL/non-NULL
+    flag, so it collapses to two groups.  One grouped count (partially
+    aggregated before its shuffle) then gives every column's NULL count and
+    its number of repeated non-NULL values, and the table, however it was
+    derived, is computed once for all its checks."""
+    if not not_null and not unique:
+        return []
+    columns = list(dict.fromkeys([*not_null, *unique]))
+    cells = []
+    for c in columns:
+        value = F.col(c).cast("string") if c in unique else F.when(F.col(c).isNotNull(), F.lit(""))
+        cells.append(F.struct(F.lit(c).alias("column_name"), value.alias("value")))
+    stacked = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
+    per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)).cast("bigint").alias("repeated"),
+    )
+    both = per_column.select(
+        "column_name",
+        F.explode(
+            F.array(
+                F.struct(F.lit("not_null").alias("check_name"), F.col("nulls").alias("failures")),
+                F.struct(F.lit("unique").alias("check_name"), F.col("repeated").alias("failures")),
+            )
+        ).alias("check"),
+    )
+    declared = (
+        (F.col("check.check_name") == "not_null") & F.col("column_name").isin(list(not_null))
+    ) | ((F.col("check.check_name") == "unique") & F.col("column_name").isin(list(unique)))
+    report = both.where(declared).select(
+        F.lit(table).alias("table_name"),
+        "column_name",
+        F.col("check.check_name").alias("check_name"),
+        F.col("check.failures").alias("failures"),
+    ).withColumn("passed", F.col("failures") == 0)
+    return [report]
 
 
 def union_reports(parts: Iterable[DataFrame]) -> DataFrame:
