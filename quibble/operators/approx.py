@@ -71,11 +71,13 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     """Values of ``column`` held by at least ``share`` of all rows, with their
     row counts.
 
-    Counting is a grouped count with map-side partial aggregation, so a value
-    holding a large share of the rows is pre-counted on every partition; the
-    total is one scalar aggregate.  Counts are exact, which is within any
-    error bound."""
-    total = df.count()
-    threshold = share * total
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= F.lit(threshold)).select(column, F.col("_n").cast("double").alias("approx_complaints"))
+    One grouped count (partially aggregated on every partition, so a value
+    holding a large share of the rows is pre-counted where it lies) gives
+    every value's count, NULL included; the total is the sum of those counts,
+    taken as a scalar subquery over the same aggregate, so the input is read
+    once.  Counts are exact, which is within any error bound."""
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
+    return counts.where(F.col(column).isNotNull() & (F.col("_n") >= F.lit(share) * total)).select(
+        column, F.col("_n").cast("double").alias("approx_complaints")
+    )
