@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quibble.operators.joins import size_checked_broadcast
+
 # HyperLogLog++ relative standard deviation: 1 % keeps large groups well
 # inside a 5 % error bound.
 DISTINCT_RSD = 0.01
@@ -29,16 +31,16 @@ def approx_distinct_per_group(
     Every group gets a HyperLogLog++ estimate, merged from per-partition
     sketches.  Groups whose estimate is under ``exact_below`` are then
     counted exactly by a two-stage distinct over their rows only; the set of
-    such group keys is broadcast (it is bounded by the number of groups,
-    which is a calendar times the channels here).  Large groups keep the
-    sketch, whose relative error is about ``DISTINCT_RSD``."""
+    such group keys is broadcast when its measured size allows (here it is
+    at most a calendar times the channels).  Large groups keep the sketch,
+    whose relative error is about ``DISTINCT_RSD``."""
     estimates = df.groupBy(*keys).agg(
         F.approx_count_distinct(column, DISTINCT_RSD).alias("_estimate"),
         F.count(F.lit(1)).alias("exact_complaints"),
     )
     small = estimates.where(F.col("_estimate") < exact_below).select(*keys)
     on = [df[k].eqNullSafe(small[k]) for k in keys]
-    small_rows = df.join(F.broadcast(small), on, "left_semi")
+    small_rows = df.join(size_checked_broadcast(small), on, "left_semi")
     exact = (
         small_rows.where(F.col(column).isNotNull())
         .select(*keys, column)

@@ -152,3 +152,10 @@ def test_pack_variant_round_trip(spark, small):
     )
     assert_same(back, rows)
     assert packed.select(F.variant_get("data", '$["call id"]', "string").alias("x")).where("x is not null").count() == 0
+
+
+def test_pack_variant_keeps_null_under_its_key(spark):
+    df = spark.createDataFrame([(1, None, "x")], "a long, b string, `c d` string")
+    packed = curated.pack_variant(df)
+    assert packed.select(F.to_json("data")).first()[0] == '{"a":1,"b":null,"c d":"x"}'
+    assert packed.select(F.schema_of_variant("data")).first()[0] == "OBJECT<a: BIGINT, b: VOID, `c d`: STRING>"
