@@ -242,6 +242,12 @@ def cross_channel_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cross_channel_customers(Layers(spark, folder).fact())
 
 
+def repeat_contact_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved complaints per channel followed by another complaint of the
+    same customer within seven days."""
+    return reports.repeat_contact_rate(Layers(spark, folder).fact())
+
+
 def status_vs_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.status_vs_resolution(Layers(spark, folder).fact())
 

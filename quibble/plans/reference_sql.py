@@ -438,7 +438,7 @@ def _unique(table: str, column: str) -> str:
             f"(SELECT {column}, count(*) AS n FROM {table} WHERE {column} IS NOT NULL GROUP BY {column})")
 
 
-def _checks(declared: list[tuple[str, str, list[str], list[str]]]) -> str:
+def _check_statements(declared: list[tuple[str, str, list[str], list[str]]]) -> str:
     parts = []
     for table, source, not_null, unique in declared:
         parts += [_not_null(source, c).replace(f"'{source}' AS table_name", f"'{table}' AS table_name") for c in not_null]
@@ -447,7 +447,7 @@ def _checks(declared: list[tuple[str, str, list[str], list[str]]]) -> str:
     return _with(f"SELECT table_name, column_name, check_name, failures, failures = 0 AS passed FROM ({body})")
 
 
-CHECK_CURATED_LAYER_SQL = _checks([
+CHECK_CURATED_LAYER_SQL = _check_statements([
     ("agents", "agents", ["id", "name", "ingestion_timestamp", "load_timestamp"], ["id"]),
     ("call_center_logs", "calls", ["record_id", "agent_id", "customer_id", "call_id", "ingestion_timestamp",
                                    "load_timestamp"], ["record_id", "call_id"]),
@@ -457,7 +457,7 @@ CHECK_CURATED_LAYER_SQL = _checks([
      ["request_id"]),
 ])
 
-CHECK_GOLD_LAYER_SQL = _checks([
+CHECK_GOLD_LAYER_SQL = _check_statements([
     ("fct_all_complaints", "fact", ["complaint_id", "channel", "customer_id", "agent_id"], []),
     ("dim_customers", "dims", ["customer_id"], ["customer_id"]),
     ("dim_agents", "agents", ["id"], ["id"]),

@@ -359,3 +359,54 @@ def preview_complaints(fact: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` fact rows by channel then complaint id (NULLs first);
     Spark plans this as a per-partition top-n followed by a merge."""
     return fact.orderBy(F.col("channel").asc_nulls_first(), F.col("complaint_id").asc_nulls_first()).limit(n)
+
+
+REPEAT_WINDOW_DAYS = 7
+
+
+def repeat_contact_rate(fact: DataFrame, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Per channel: resolved complaints, and how many of them were followed by
+    another complaint of the same customer (any channel) within ``days``
+    days after the case closed, a first-contact-resolution measure.
+
+    A case closes at the later of its request and resolution times.  The next
+    request after that moment is found without pairing complaints: within the
+    closing day, a window over that customer's requests and closings of the
+    day; otherwise the first request of the customer's next active day, from
+    a per-(customer, day) aggregate.  One customer's rows are therefore
+    spread over as many tasks as it has active days."""
+    known = fact.where(F.col("customer_id").isNotNull() & F.col("request_date").isNotNull())
+    requests = known.select(
+        "customer_id",
+        F.col("request_date").alias("_at"),
+        F.lit(0).alias("_kind"),
+        F.lit(None).cast("string").alias("channel"),
+    )
+    closings = known.where(F.col("resolution_date").isNotNull()).select(
+        "customer_id",
+        F.greatest("request_date", "resolution_date").alias("_at"),
+        F.lit(1).alias("_kind"),
+        "channel",
+    )
+    events = requests.unionByName(closings).withColumn("_day", F.to_date("_at"))
+    # Requests at the very moment of a closing sort before it, so only later
+    # requests follow it.
+    within_day = Window.partitionBy("customer_id", "_day").orderBy("_at", "_kind").rowsBetween(
+        1, Window.unboundedFollowing
+    )
+    later_request = F.when(F.col("_kind") == 0, F.col("_at"))
+    marked = events.withColumn("_next_same_day", F.min(later_request).over(within_day))
+    # Every day with an event, and the first request of that day (NULL when
+    # the day only has closings).
+    per_day = events.groupBy("customer_id", "_day").agg(F.min(later_request).alias("_first"))
+    later_days = Window.partitionBy("customer_id").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    next_day_first = per_day.withColumn("_next_later_day", F.min("_first").over(later_days)).select(
+        "customer_id", "_day", "_next_later_day"
+    )
+    closed = marked.where(F.col("_kind") == 1).join(next_day_first, ["customer_id", "_day"], "left")
+    resolved = closed.withColumn("_nxt", F.coalesce(F.col("_next_same_day"), F.col("_next_later_day")))
+    repeated = F.col("_nxt").isNotNull() & (F.col("_nxt") <= F.col("_at") + F.expr(f"INTERVAL {int(days)} DAYS"))
+    return resolved.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("resolved"),
+        F.count_if(repeated).cast("bigint").alias("repeated"),
+    ).withColumn("repeat_share", F.col("repeated") / F.col("resolved"))

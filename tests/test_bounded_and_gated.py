@@ -175,3 +175,24 @@ def test_resume_equals_uninterrupted(spark, small, scratch):
     for stop in ["load", "curated", "gold"]:
         resumed = jobs.resume_daily_refresh(spark, small, root=f"{scratch}/b-{stop}", stopped_after=stop)
         assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
+def test_repeat_contact_rate_matches_brute_force(spark, folder):
+    fact = jobs.fct_all_complaints(spark, folder).select(
+        "channel", "complaint_id", "customer_id", "request_date", "resolution_date"
+    ).collect()
+    by_customer = {}
+    for r in fact:
+        if r.customer_id is not None and r.request_date is not None:
+            by_customer.setdefault(r.customer_id, []).append(r)
+    expected = {}
+    for rows in by_customer.values():
+        for r in rows:
+            if r.resolution_date is None:
+                continue
+            closed = max(r.request_date, r.resolution_date)
+            again = any(o is not r and closed < o.request_date <= closed + dt.timedelta(days=7) for o in rows)
+            total, hits = expected.get(r.channel, (0, 0))
+            expected[r.channel] = (total + 1, hits + int(again))
+    got = {r.channel: (r.resolved, r.repeated) for r in jobs.repeat_contact_rate(spark, folder).collect()}
+    assert got == expected
