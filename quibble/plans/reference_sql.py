@@ -627,3 +627,18 @@ REFERENCE_SQL.update(
         "stream_landing_to_raw": ALL_LANDED_CALLS_SQL,
     }
 )
+
+REPEAT_CONTACT_RATE_SQL = _with("""
+SELECT channel, count(*) AS resolved, count(*) FILTER (WHERE again) AS repeated,
+       (count(*) FILTER (WHERE again)) / count(*) AS repeat_share
+FROM (
+  SELECT f.channel,
+         EXISTS (SELECT 1 FROM fact o
+                 WHERE o.customer_id = f.customer_id
+                   AND o.request_date > greatest(f.request_date, f.resolution_date)
+                   AND o.request_date <= greatest(f.request_date, f.resolution_date) + INTERVAL 7 DAY) AS again
+  FROM fact f
+  WHERE f.customer_id IS NOT NULL AND f.request_date IS NOT NULL AND f.resolution_date IS NOT NULL)
+GROUP BY channel""")
+
+REFERENCE_SQL["repeat_contact_rate"] = REPEAT_CONTACT_RATE_SQL
