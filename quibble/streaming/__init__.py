@@ -1,0 +1,3 @@
+"""Structured Streaming jobs: exactly-once file loading, first-landing
+dedupe with streaming state, and the continuously maintained daily
+aggregate."""
