@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from quibble.operators.approx import heavy_hitters
 from quibble.operators.checks import all_passed, not_null_checks, unique_check, union_reports
-from quibble.operators.components import connected_components
+from quibble.operators.components import component_labels, connected_components
 from quibble.operators.dedupe import earliest_per_key, latest_per_key
 from quibble.operators.ranking import with_global_position
 from quibble.operators.sampling import bernoulli_sample
@@ -76,3 +76,14 @@ def test_heavy_hitters_exact_threshold(spark):
     df = spark.createDataFrame(rows, "customer_id string")
     got = {r.customer_id: r.approx_complaints for r in heavy_hitters(df, "customer_id", 0.02).collect()}
     assert got == {"hot": 30.0}
+
+
+def test_component_labels_long_chain_and_star(spark):
+    # A shuffled chain of 151 nodes, a star around its largest node, a
+    # repeated link, a self link and a link without an end.
+    chain = [((i * 37) % 151, ((i + 1) * 37) % 151) for i in range(150)]
+    star = [(900, n) for n in range(500, 540)]
+    links = spark.createDataFrame([*chain, *chain[:3], *star, (700, 700), (701, None)], "a int, b int")
+    got = {r.node: r.component for r in component_labels(links).collect()}
+    assert got == {**{n: 0 for n in range(151)}, **{n: 500 for n in [*range(500, 540), 900]}, 700: 700}
+    assert component_labels(links.limit(0)).collect() == []
