@@ -6,6 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from quibble.session import prepare
 
 # Text that is hashed at once; bounds the arrays of one task.
 SLICE_BYTES = 4 << 20
@@ -16,6 +19,13 @@ _ODD = np.array(
 )
 
 
+def prepare_texts(spark: SparkSession) -> SparkSession:
+    """Session settings for jobs that hand whole texts to Python: batches are
+    bounded by bytes, since texts differ a thousandfold in length."""
+    prepare(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+    return spark
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of each 64-bit number."""
     x = x ^ (x >> np.uint64(30))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quibble.llm.chunked_bpe import decode_tokens, encode_texts
 from quibble.llm.embedding_index import near_embeddings
+from quibble.llm.hashing import prepare_texts
 from quibble.llm.importance import importance_sample
 from quibble.llm.language_mix import identify_languages, learn_languages
 from quibble.llm.near_copies import near_copies
@@ -24,7 +25,6 @@ from quibble.llm.surrogates import replace_personal_data
 from quibble.llm.tag_paths import extract_main_text
 from quibble.llm.token_counts import count_tokens
 from quibble.operators.joins import size_checked_broadcast
-from quibble.session import prepare
 from quibble.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
@@ -41,14 +41,14 @@ def surrogate_key() -> str:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share at least 85 % of their three-word shingles, in
     groups that keep the smallest id."""
-    prepare(spark)
+    prepare_texts(spark)
     return near_copies(read_table(spark, folder, "documents"), shingle_words=3, percent=85)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Length of each document in bytes and word-BPE tokens, and whether it is
     longer than a context of ``CONTEXT_TOKENS``."""
-    prepare(spark)
+    prepare_texts(spark)
     counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
@@ -56,7 +56,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level BPE tokens and of the text that
     they decode to."""
-    prepare(spark)
+    prepare_texts(spark)
     path = tokenizer_path("byte_bpe_50k.json")
     encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), path).drop("text")
     return decode_tokens(encoded, path).select(
@@ -75,7 +75,7 @@ def held_out(doc_id: str = "doc_id"):
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document; the models learn from the labelled documents
     that are not held out."""
-    prepare(spark)
+    prepare_texts(spark)
     docs = read_table(spark, folder, "documents")
     found = identify_languages(docs, learn_languages(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages")
@@ -83,14 +83,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page and its length in characters."""
-    prepare(spark)
+    prepare_texts(spark)
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def quality_resample(spark: SparkSession, folder: str) -> DataFrame:
     """Half of the documents, drawn to resemble those labelled as good."""
-    prepare(spark)
+    prepare_texts(spark)
     docs = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
     return importance_sample(docs, docs.join(size_checked_broadcast(good), "doc_id", "left_semi"))
@@ -99,18 +99,18 @@ def quality_resample(spark: SparkSession, folder: str) -> DataFrame:
 def near_embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings with a cosine of 0.95 or more, in groups that keep the
     smallest id."""
-    prepare(spark)
+    prepare_texts(spark)
     return near_embeddings(read_table(spark, folder, "embeddings"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold text of a benchmark item."""
-    prepare(spark)
+    prepare_texts(spark)
     found = benchmark_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.drop("row_key")
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    prepare(spark)
+    prepare_texts(spark)
     return replace_personal_data(read_table(spark, folder, "documents"), surrogate_key())

@@ -27,7 +27,7 @@ from quibble.llm.hashing import text_slices
 # Python counts as white space, are ordinary characters.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _WORD = re.compile(r"[\S\x1c-\x1f]+")
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 #: The pieces of a text, each from the start of white space on.
 split_words = _PIECE.findall
