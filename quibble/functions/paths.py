@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 
 def path_segment(path: Column, index: int) -> Column:
-    """The 1-based ``index``-th segment of a ``/``-separated path."""
-    return F.element_at(F.split(path, "/", -1), index)
+    """The 1-based ``index``-th segment of a ``/``-separated path, NULL if it
+    has fewer."""
+    return F.try_element_at(F.split(path, "/", -1), F.lit(index))
 
 
 def base_name(path: Column) -> Column:

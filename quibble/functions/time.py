@@ -15,12 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
-SECONDS_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# \z is the very end of the text; $ would let a line break follow.
+DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
+SECONDS_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # yyyy-MM-dd HH:mm:ss with a space or T, an optional fraction and an optional
 # trailing Z, which is dropped.
-LENIENT_TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
-DIGITS_SHAPE = r"^\d+$"
+LENIENT_TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z"
+DIGITS_SHAPE = r"^\d+\z"
 
 # Epoch numbers are read by magnitude: below the first bound they are seconds,
 # below the second milliseconds, below the third microseconds, otherwise
@@ -75,7 +76,7 @@ def strict_whole_number(raw: Column, what: str) -> Column:
 def lenient_timestamp(raw: Column) -> Column:
     """Timestamp text in the accepted shape, else NULL (empty text, other
     layouts such as ``MM/dd/yyyy HH:mm``, junk and impossible days)."""
-    normalized = F.translate(F.regexp_replace(raw, "Z$", ""), "T", " ")
+    normalized = F.translate(F.regexp_replace(raw, r"Z\z", ""), "T", " ")
     return F.when(raw.rlike(LENIENT_TIMESTAMP_SHAPE), normalized.try_cast("timestamp_ntz"))
 
 

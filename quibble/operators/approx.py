@@ -7,56 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quibble.operators.joins import size_checked_broadcast
-
-# HyperLogLog++ relative standard deviation: 1 % keeps large groups well
-# inside a 5 % error bound.
-DISTINCT_RSD = 0.01
+# 2**14 registers: the error stays near 1 %, for small groups as well.
+SKETCH_BITS = 14
 # Rank accuracy of percentile_approx: the rank error is at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-# Below this estimate a group is counted exactly: a sketch with 2**14
-# registers can merge two of a handful of values, which is a large relative
-# error for a small group, while exact counting of small groups is cheap.
-EXACT_BELOW = 2_000
-
-
-def approx_distinct_per_group(
-    df: DataFrame, keys: Sequence[str], column: str, exact_below: int = EXACT_BELOW
-) -> DataFrame:
+def approx_distinct_per_group(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Distinct non-NULL values of ``column`` per group, within a small
-    relative error for every group, and the exact row count.
-
-    Every group gets a HyperLogLog++ estimate, merged from per-partition
-    sketches.  Groups whose estimate is under ``exact_below`` are then
-    counted exactly by a two-stage distinct over their rows only; the set of
-    such group keys is broadcast when its measured size allows (here it is
-    at most a calendar times the channels).  Large groups keep the sketch,
-    whose relative error is about ``DISTINCT_RSD``."""
-    estimates = df.groupBy(*keys).agg(
-        F.approx_count_distinct(column, DISTINCT_RSD).alias("_estimate"),
+    relative error, and the exact row count, in one pass over the rows."""
+    sketch = F.hll_sketch_agg(column, SKETCH_BITS)
+    return df.groupBy(*keys).agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("approx_customers"),
         F.count(F.lit(1)).alias("exact_complaints"),
     )
-    small = estimates.where(F.col("_estimate") < exact_below).select(*keys)
-    on = [df[k].eqNullSafe(small[k]) for k in keys]
-    small_rows = df.join(size_checked_broadcast(small), on, "left_semi")
-    exact = (
-        small_rows.where(F.col(column).isNotNull())
-        .select(*keys, column)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = estimates.join(exact, [estimates[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(
-        *[estimates[k] for k in keys],
-        F.when(F.col("_estimate") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_estimate"))
-        .cast("double")
-        .alias("approx_customers"),
-        "exact_complaints",
-    )
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], column: str, quantiles: Sequence[float]) -> DataFrame:

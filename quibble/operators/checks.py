@@ -84,24 +84,16 @@ def table_checks(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)).cast("bigint").alias("repeated"),
     )
-    both = per_column.select(
-        "column_name",
-        F.explode(
-            F.array(
-                F.struct(F.lit("not_null").alias("check_name"), F.col("nulls").alias("failures")),
-                F.struct(F.lit("unique").alias("check_name"), F.col("repeated").alias("failures")),
-            )
-        ).alias("check"),
+    declared = df.sparkSession.createDataFrame(
+        [(c, "not_null") for c in not_null] + [(c, "unique") for c in unique], "column_name string, check_name string"
+    )
+    failures = F.when(F.col("check_name") == "not_null", F.col("nulls")).otherwise(F.col("repeated"))
+    # An empty table has no counts, and passes every check.
+    report = (
+        declared.join(F.broadcast(per_column), "column_name", "left")
+        .select(F.lit(table).alias("table_name"), "column_name", "check_name", F.coalesce(failures, F.lit(0)).alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
     )
-    declared = (
-        (F.col("check.check_name") == "not_null") & F.col("column_name").isin(list(not_null))
-    ) | ((F.col("check.check_name") == "unique") & F.col("column_name").isin(list(unique)))
-    report = both.where(declared).select(
-        F.lit(table).alias("table_name"),
-        "column_name",
-        F.col("check.check_name").alias("check_name"),
-        F.col("check.failures").alias("failures"),
-    ).withColumn("passed", F.col("failures") == 0)
     return [report]
 
 

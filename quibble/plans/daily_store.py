@@ -19,9 +19,13 @@ Applying a batch of newly landed rows of one channel:
 
 Work is proportional to the days a batch touches plus one narrow key scan,
 not to the whole history.  Each rewrite is checkpointed to the session's
-checkpoint folder before it replaces its partitions.  Rows that came from the incoming landings are
-dropped from the touched days before the batch is applied, so replaying a
-batch after a stop gives the same tables.  A day that loses all its rows
+checkpoint folder before it replaces its partitions.
+
+A batch can be replayed after a stop at any point, and a landing can arrive in
+several batches.  The newest row of a key is the same however often it is
+offered; rows without a key carry the fingerprint of their batch and replace
+their own.  The touched days, among them those that a complaint has left, are
+written down before the store changes, so a replay refreshes them as well.  A day that loses all its rows
 keeps a placeholder row (skipped by readers) so that its stale partition is
 replaced too.
 """
@@ -36,6 +40,8 @@ from pyspark.sql import functions as F
 from quibble.functions import day_start, hours_crossed
 from quibble.operators.dedupe import latest_per_key
 from quibble.plans import curated, gold
+from quibble.plans.incremental import BATCH, batch_fingerprint
+from quibble.sources.tables import read_if_written
 
 DAY = "_day"
 PLACEHOLDER = "_placeholder"
@@ -95,10 +101,9 @@ class DailyAggregateStore:
         return f"{self.root}/daily"
 
     def _read_or_none(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except Exception:  # not written yet
-            return None
+        """The stored rows; a day folder's name is text whatever it looks like."""
+        stored = read_if_written(self.spark, path)
+        return None if stored is None else stored.withColumn(DAY, F.col(DAY).cast("string"))
 
     def _replace_days(self, rows: DataFrame, path: str, days: list[str | None]) -> None:
         """Replace the partitions of ``days`` in ``path`` with ``rows``.
@@ -108,7 +113,8 @@ class DailyAggregateStore:
         not overwrite files the plan still reads.  Touched days that end up
         without rows get a placeholder so their stale partitions are replaced
         as well."""
-        frozen = rows.repartition(DAY).checkpoint(eager=True)
+        # Rebalancing splits days with very many rows over several tasks.
+        frozen = rows.hint("rebalance", DAY).checkpoint(eager=True)
         present = {r[DAY] for r in frozen.select(DAY).distinct().collect()}
         emptied = [d for d in days if d not in present]
         if emptied:
@@ -142,7 +148,8 @@ class DailyAggregateStore:
         """Merge one channel's newly landed rows; returns the touched days."""
         spec = CHANNELS[channel]
         key = spec["key"]
-        incoming = self._stored_shape(channel, spec["type"](landed))
+        batch = batch_fingerprint(landed)
+        incoming = self._stored_shape(channel, spec["type"](landed)).withColumn(BATCH, F.lit(batch))
         stored = self._read_or_none(self.channel_path(channel))
         keys = incoming.where(F.col(key).isNotNull()).select(key).distinct()
         day_sources = [incoming.select(DAY)]
@@ -152,25 +159,30 @@ class DailyAggregateStore:
         for extra in day_sources[1:]:
             days_df = days_df.unionByName(extra)
         # The touched days are calendar days: a bounded list, safe to collect.
-        days = [r[DAY] for r in days_df.distinct().collect()]
+        days = {r[DAY] for r in days_df.distinct().collect()}
         if not days:
             return []
+        days = self._note_touched(channel, batch, days)
         if stored is None:
             base = incoming.limit(0)
         else:
             base = stored.where(_in_days(days) & ~F.col(PLACEHOLDER))
-            landings = incoming.select(
-                F.struct(F.col("source_file"), F.col("load_timestamp")).alias("_landing")
-            ).distinct()
-            base = (
-                base.withColumn("_landing", F.struct(F.col("source_file"), F.col("load_timestamp")))
-                .join(landings, "_landing", "left_anti")
-                .drop("_landing")
-            )
+            base = base.where(F.col(key).isNotNull() | (F.col(BATCH) != batch))
         merged = latest_per_key(base.unionByName(incoming), [key], spec["ties"]).select(*incoming.columns)
         self._replace_days(merged, self.channel_path(channel), days)
         return days
 
+    def _note_touched(self, channel: str, batch: str, days: set[str | None]) -> list[str | None]:
+        """Write down the touched days of a batch, with those that an earlier,
+        stopped run of it noted."""
+        path = f"{self.root}/touched/{channel}/{batch}"
+        noted = read_if_written(self.spark, path)
+        if noted is not None:
+            days = days | {r[DAY] for r in noted.collect()}
+        found = sorted(days, key=lambda d: (d is not None, d or ""))
+        self.spark.createDataFrame([(d,) for d in found], f"{DAY} string").write.mode("overwrite").parquet(path)
+        return found
+
     def refresh_days(self, days: Iterable[str | None]) -> None:
         """Recompute the aggregate for ``days`` from the stored channels."""
         days = list(days)

@@ -11,25 +11,27 @@
 * the daily aggregate has its own day-partitioned store
   (:mod:`quibble.plans.daily_store`).
 
-Every merge is idempotent: rows that already came from the incoming landings
-are removed from the affected buckets before the incoming rows are applied,
-so a retry after a stop, or a second run of the same merge, leaves the
-stored table unchanged.
+A landing may arrive in any number of parts, and a merge may be repeated after
+a stop.  Rows with a key need no care: the newest row of a key is the same
+however often it is offered.  Rows without one are all kept, so each carries
+the fingerprint of the batch that brought it, and a repeated batch replaces its
+own.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quibble.operators.dedupe import ascending_nulls_last, latest_per_key
+from quibble.operators.staging import Staging
 from quibble.plans import curated
 
 DEFAULT_BUCKETS = 16
 BUCKET = "_bucket"
+BATCH = "_batch"
 
 
 def bucket_of(key: str, buckets: int):
@@ -37,12 +39,10 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.coalesce(F.col(key), F.lit(""))), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # missing folder
-        return False
+def batch_fingerprint(rows: DataFrame) -> str:
+    """A name for the content of ``rows``, whatever their order."""
+    total = F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]).cast("decimal(38,0)"))
+    return "-".join(map(str, rows.agg(F.count(F.lit(1)), total).first()))
 
 
 class BucketedTable:
@@ -58,20 +58,20 @@ class BucketedTable:
     def data_path(self) -> str:
         return f"{self.path}/data"
 
-    def exists(self) -> bool:
-        return _exists(self.spark, self.data_path)
-
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.data_path)
+        """Stored rows with their bucket; the schema is kept beside them, as a
+        table may have no rows."""
+        schema = self.spark.read.parquet(f"{self.path}/schema").schema
+        return self.spark.read.schema(schema).parquet(self.data_path)
 
     def rows(self) -> DataFrame:
         return self.read().drop(BUCKET)
 
     def create(self, df: DataFrame) -> None:
         """Write the whole table."""
-        df.withColumn(BUCKET, bucket_of(self.key, self.buckets)).write.mode("overwrite").partitionBy(
-            BUCKET
-        ).parquet(self.data_path)
+        placed = df.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+        placed.limit(0).write.mode("overwrite").parquet(f"{self.path}/schema")
+        placed.write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path)
 
     def affected_buckets(self, incoming: DataFrame) -> list[int]:
         """Bucket numbers of the incoming keys (at most ``buckets`` values)."""
@@ -86,29 +86,15 @@ class BucketedTable:
         """Replace the buckets present in ``rows`` and leave the others.  The
         new content is staged first, since Spark cannot overwrite files it is
         reading."""
-        staging = f"{self.path}/staging-{uuid.uuid4().hex[:12]}"
-        rows.withColumn(BUCKET, bucket_of(self.key, self.buckets)).write.mode("overwrite").partitionBy(
-            BUCKET
-        ).parquet(staging)
+        staging = Staging(self.spark, "merge")
+        staged = staging.write(rows.withColumn(BUCKET, bucket_of(self.key, self.buckets)))
         (
-            self.spark.read.parquet(staging)
-            .write.mode("overwrite")
+            staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.data_path)
         )
-
-
-def _landing_id(df: DataFrame, lineage: str):
-    return F.struct(F.col(lineage).alias("lineage"), F.col("load_timestamp").cast("timestamp_ntz").alias("loaded"))
-
-
-def without_landings(stored: DataFrame, incoming: DataFrame, lineage: str = "source_file") -> DataFrame:
-    """Stored rows that did not come from any of the incoming landings."""
-    landings = incoming.select(_landing_id(incoming, lineage).alias("_landing")).distinct()
-    return stored.withColumn("_landing", _landing_id(stored, lineage)).join(landings, "_landing", "left_anti").drop(
-        "_landing"
-    )
+        staging.drop(staged)
 
 
 # Curated call table ----------------------------------------------------------
@@ -116,7 +102,7 @@ def without_landings(stored: DataFrame, incoming: DataFrame, lineage: str = "sou
 
 def create_call_table(table: BucketedTable, landed: DataFrame) -> None:
     """Build the stored curated call table from landed rows."""
-    table.create(curated.curated_call_center_logs(landed))
+    table.create(curated.curated_call_center_logs(landed).withColumn(BATCH, F.lit(batch_fingerprint(landed))))
 
 
 def upsert_calls(table: BucketedTable, landed: DataFrame) -> None:
@@ -126,9 +112,10 @@ def upsert_calls(table: BucketedTable, landed: DataFrame) -> None:
     buckets = table.affected_buckets(incoming)
     if not buckets:
         return
-    stored = without_landings(table.stored_in(buckets), incoming)
-    merged = latest_per_key(stored.unionByName(incoming), ["call_id"], curated.CALL_TIE_COLUMNS)
-    table.replace_buckets(merged.select(*curated.CALL_COLUMNS))
+    batch = batch_fingerprint(landed)
+    stored = table.stored_in(buckets).where(F.col("call_id").isNotNull() | (F.col(BATCH) != batch))
+    offered = stored.unionByName(incoming.select(*curated.CALL_COLUMNS).withColumn(BATCH, F.lit(batch)))
+    table.replace_buckets(latest_per_key(offered, ["call_id"], curated.CALL_TIE_COLUMNS))
 
 
 # Customer history --------------------------------------------------------------
@@ -153,8 +140,7 @@ def _history_candidates(rows: DataFrame) -> DataFrame:
 def _versions(candidates: DataFrame) -> DataFrame:
     """Collapse ordered candidate rows into versions.  A row starts a version
     when it is the customer's first or its attributes differ from the
-    previous row's.  ``_base`` is the version number before the first row
-    (0 for new customers)."""
+    previous row's."""
     order = Window.partitionBy("customer_id").orderBy(F.col("valid_from"), *ascending_nulls_last(TRACKED))
     same_as_previous = F.lit(True)
     for c in TRACKED:
@@ -163,7 +149,7 @@ def _versions(candidates: DataFrame) -> DataFrame:
         "_starts", F.when(F.row_number().over(order) == 1, True).otherwise(~same_as_previous)
     ).where("_starts")
     numbered = starts.withColumn(
-        "version", (F.col("_base") + F.row_number().over(Window.partitionBy("customer_id").orderBy(
+        "version", (F.row_number().over(Window.partitionBy("customer_id").orderBy(
             F.col("valid_from"), *ascending_nulls_last(TRACKED)))).cast("int")
     )
     following = Window.partitionBy("customer_id").orderBy("version")
@@ -174,33 +160,24 @@ def _versions(candidates: DataFrame) -> DataFrame:
 
 def build_customer_history(rows: DataFrame) -> DataFrame:
     """Versioned history of every customer from all its landed rows."""
-    candidates = _history_candidates(rows).withColumn("_base", F.lit(0))
-    return _versions(candidates).select(*HISTORY_COLUMNS)
+    return _versions(_history_candidates(rows)).select(*HISTORY_COLUMNS)
 
 
 def merge_customer_history(table: BucketedTable, landed: DataFrame) -> None:
-    """Merge new customer landings into the stored history: the current
-    version of an affected customer is continued or closed, and new versions
-    are numbered after it.  Landings are expected in load-time order."""
+    """Merge new customer landings into the stored history.
+
+    The stored versions of an affected customer are the moments at which an
+    attribute changed.  Together with the new rows they are collapsed again, so
+    a repeated merge finds nothing new.  Landings are expected in load-time
+    order; those of one load time may come in any order and in parts."""
     incoming = _history_candidates(landed)
     buckets = table.affected_buckets(incoming)
     if not buckets:
         return
     stored = table.stored_in(buckets)
-    # A retry must not see its own landings as history.
-    loaded = landed.select(F.col("load_timestamp").alias("valid_from")).distinct()
-    stored = stored.join(loaded, "valid_from", "left_anti")
     affected = incoming.select("customer_id").distinct()
-    touched = stored.join(affected, "customer_id", "left_semi")
     untouched = stored.join(affected, "customer_id", "left_anti")
-    closed = touched.where(~F.col("is_current"))
-    current = touched.where(F.col("is_current"))
-    seed = current.select("customer_id", *TRACKED, "valid_from", (F.col("version") - 1).alias("_base"))
-    base = current.select("customer_id", (F.col("version") - 1).alias("_base"))
-    fresh = incoming.join(base, "customer_id", "left").fillna(0, ["_base"])
-    continued = _versions(seed.unionByName(fresh.select(*seed.columns)))
+    known = stored.join(affected, "customer_id", "left_semi").select(*incoming.columns)
     table.replace_buckets(
-        untouched.select(*HISTORY_COLUMNS)
-        .unionByName(closed.select(*HISTORY_COLUMNS))
-        .unionByName(continued.select(*HISTORY_COLUMNS))
+        untouched.select(*HISTORY_COLUMNS).unionByName(_versions(known.unionByName(incoming)).select(*HISTORY_COLUMNS))
     )

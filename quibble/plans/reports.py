@@ -390,16 +390,17 @@ def repeat_contact_rate(fact: DataFrame, days: int = REPEAT_WINDOW_DAYS) -> Data
     )
     events = requests.unionByName(closings).withColumn("_day", F.to_date("_at"))
     # Requests at the very moment of a closing sort before it, so only later
-    # requests follow it.
-    within_day = Window.partitionBy("customer_id", "_day").orderBy("_at", "_kind").rowsBetween(
-        1, Window.unboundedFollowing
+    # requests follow it.  The windows run backwards in time: a frame that only
+    # grows costs one step per row.
+    within_day = Window.partitionBy("customer_id", "_day").orderBy(F.desc("_at"), F.desc("_kind")).rowsBetween(
+        Window.unboundedPreceding, -1
     )
     later_request = F.when(F.col("_kind") == 0, F.col("_at"))
     marked = events.withColumn("_next_same_day", F.min(later_request).over(within_day))
     # Every day with an event, and the first request of that day (NULL when
     # the day only has closings).
     per_day = events.groupBy("customer_id", "_day").agg(F.min(later_request).alias("_first"))
-    later_days = Window.partitionBy("customer_id").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    later_days = Window.partitionBy("customer_id").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
     next_day_first = per_day.withColumn("_next_later_day", F.min("_first").over(later_days)).select(
         "customer_id", "_day", "_next_later_day"
     )

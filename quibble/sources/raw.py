@@ -2,36 +2,33 @@
 
 The raw table of a source stores each landed row as one semi-structured
 object (``data variant``) keyed by its original column names, plus the file
-it came from.  A load batch is identified by the set of due file versions;
-its rows go to their own folder (``batch=<id>``) written with ``overwrite``,
-and its ledger entries are written after the rows.  A retry of a stopped load
-therefore rewrites the same batch folder instead of appending twice, and a
-later run finds the files in the ledger and loads nothing.
+it came from.  Every version of a file (path, size and time) has a folder of
+its own, which is replaced as a whole, and its ledger entry is written after
+the rows.  However a load was stopped, and whatever has landed since, the next
+one writes the same folders again and never a row twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quibble.operators.staging import Staging
 from quibble.sources.landing import due_files
+from quibble.sources.tables import read_if_written
 
 
-def batch_id(due: list[tuple[str, int, dt.datetime]]) -> str:
-    digest = hashlib.sha256()
-    for path, size, mtime in sorted(due):
-        digest.update(f"{path}|{size}|{mtime.isoformat()}\n".encode())
-    return digest.hexdigest()[:16]
+def file_version() -> Column:
+    """A folder name for one version of a landed file."""
+    return F.sha2(F.concat_ws("|", "path", "size", F.unix_micros("modification_time")), 256)
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(ledger_dir).select("path", "size", "modification_time", "loaded_at")
-    except Exception:  # no ledger yet
-        return spark.createDataFrame([], "path string, size bigint, modification_time timestamp, loaded_at timestamp")
+    empty = spark.createDataFrame([], "path string, size bigint, modification_time timestamp, loaded_at timestamp")
+    stored = read_if_written(spark, ledger_dir)
+    return empty if stored is None else stored.select(*empty.columns)
 
 
 def load_due_files(
@@ -45,21 +42,28 @@ def load_due_files(
     """Append the rows of every due file to its source's raw table, then
     record the files in the ledger.  ``listing`` paths are relative to
     ``landing_root``.  Returns the files loaded by this call."""
-    due = due_files(listing, read_ledger(spark, ledger_dir))
-    # Only file names and sizes reach the driver, never file contents.
-    files = [(r.path, r.size, r.modification_time, r.source) for r in due.collect()]
-    if not files:
-        return due
-    batch = batch_id([(p, s, m) for p, s, m, _ in files])
-    for source in sorted({f[3] for f in files}):
-        paths = [f"{landing_root.rstrip('/')}/{p}" for p, _, _, src in files if src == source]
-        rows = spark.read.parquet(*paths)
+    staging = Staging(spark, "load")
+    due = staging.write(due_files(listing, read_ledger(spark, ledger_dir)))
+    versions = due.select("path", file_version().alias("version"))
+    for source in sorted(r.source for r in due.select("source").distinct().collect()):
+        # Only file names reach the driver, never file contents.
+        paths = [f"{landing_root.rstrip('/')}/{r.path}" for r in due.where(F.col("source") == source).select("path").collect()]
+        rows = spark.read.option("mergeSchema", "true").parquet(*paths)
+        file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         packed = rows.select(
             F.to_variant_object(F.struct(*[F.col(f"`{c}`") for c in rows.columns])).alias("data"),
             F.col("_metadata.file_path").alias("landed_file"),
+            F.regexp_extract(file_path, r".*/(raw/[^/]+/[^/]+/.+)", 1).alias("path"),
+        )
+        (
+            packed.join(F.broadcast(versions), "path")
+            .drop("path")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("version")
+            .parquet(f"{raw_root.rstrip('/')}/{source}")
         )
-        packed.write.mode("overwrite").parquet(f"{raw_root.rstrip('/')}/{source}/batch={batch}")
     due.select("path", "size", "modification_time", F.lit(loaded_at).cast("timestamp").alias("loaded_at")).write.mode(
-        "overwrite"
-    ).parquet(f"{ledger_dir.rstrip('/')}/batch={batch}")
+        "append"
+    ).parquet(ledger_dir)
     return due

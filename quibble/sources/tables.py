@@ -7,6 +7,7 @@ landing listing, the load ledger and the web-form database catalog.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LANDED_TABLES = ("customer_rows", "agent_roster", "call_log_rows", "social_posts", "web_form_rows")
@@ -22,6 +23,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when the path does not exist."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class DataSet:
     """Lazy access to the tables of one folder."""
 
