@@ -37,8 +37,8 @@ from quibble.llm.token_counts import split_words
 
 WINDOW = 32  # bytes that decide on a cut; a power of two
 CHUNK_BITS = 11  # chunks have 2 to this power bytes on average
-REMEMBERED_BYTES = 16 << 20  # of chunks whose tokens are kept
-REMEMBERED_WORDS = 400_000
+REMEMBERED_BYTES = 8 << 20  # of chunks whose tokens are kept
+REMEMBERED_WORDS = 200_000
 
 # The split pattern of byte-level BPE vocabularies of this kind.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
