@@ -9,7 +9,9 @@ keeps gender and script, and capitals stay capitals.
 
 Distinct values must stay distinct.  All surrogates are checked against each
 other and against the values found in the corpus; whichever clash are made anew
-until none do.
+until none do.  Names get longer each time, so they never run out.  Numbers keep
+their length: where the corpus holds many of those that a length allows, the free
+ones are dealt out in a keyed order, and real ones only when none is free.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quibble.operators.ranking import with_global_position
 from quibble.operators.staging import Staging
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"
@@ -50,6 +53,9 @@ SYLLABLES = {
     "cyrillic": "ба бе до фа га хел ка лин мар нер ос пел ро сен тал вен".split(),
     "greek": "βα βε δο φα γα χελ κα λιν μαρ νερ οσ πελ ρο σεν ταλ βεν".split(),
 }
+# Numbers are dealt out in order when the corpus holds more than one in so many
+# of those with the same length and first digit.
+CROWDED = 10
 
 
 def _script(word: Column) -> Column:
@@ -94,9 +100,10 @@ def _surrogate(key: str) -> Column:
     byte = lambda k: F.conv(F.substring(digest, 2 * k + 1, 2), 16, 10).cast("int")
     choose = lambda options, k: F.get(F.array(*map(F.lit, options)), byte(k) % len(options))
 
-    def name(script: str) -> Column:
-        made = F.initcap(F.concat(*[choose(SYLLABLES[script], k) for k in range(1, 5)]))
-        return F.concat(made, F.when(attempt > 0, choose(SYLLABLES[script], 5)).otherwise(""))
+    def syllables(script: str, count: Column) -> Column:
+        options = F.array(*map(F.lit, SYLLABLES[script]))
+        picked = F.split(F.substr(digest, F.lit(3), count), "")
+        return F.array_join(F.transform(picked, lambda x: F.get(options, F.conv(x, 16, 10).cast("int"))), "")
 
     surrogate = (
         F.when(kind == "email", F.concat(F.substring(letters, 1, 10), F.lit("."), F.substring(digits, 11, 2), F.lit("@example.org")))
@@ -105,18 +112,68 @@ def _surrogate(key: str) -> Column:
         .when(kind == "number", F.concat(F.substring(value, 1, 1), F.substr(digits, F.lit(2), F.length(value) - 1)))
     )
     for (script, gender), options in GIVEN_NAMES.items():
-        more = F.when(attempt > 0, F.concat(choose(SYLLABLES[script], 2), choose(SYLLABLES[script], 3))).otherwise("")
-        surrogate = surrogate.when(kind == f"given-{script}-{gender}", F.concat(choose(options, 0), more))
+        made = F.concat(choose(options, 0), syllables(script, 2 * attempt))
+        surrogate = surrogate.when(kind == f"given-{script}-{gender}", made)
     for script in SYLLABLES:
-        surrogate = surrogate.when(kind == f"family-{script}", name(script))
+        surrogate = surrogate.when(kind == f"family-{script}", F.initcap(syllables(script, attempt + 4)))
     return surrogate
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     """(kind, value, surrogate) for distinct (kind, value) rows: no surrogate
-    occurs twice within a kind, and none is a value of the corpus."""
+    occurs twice within a kind, and none is a value of the corpus, unless the
+    corpus holds too many numbers of one length to leave a free one for each.
+    Even then no number stays as it is."""
     staging = Staging(values.sparkSession, "surrogates")
     known = staging.write(values)
+    length, first_digit = F.length("value").alias("length"), F.substring("value", 1, 1).alias("first_digit")
+    crowded = staging.write(
+        known.where("kind = 'number'")
+        .groupBy(length, first_digit)
+        .agg(F.count(F.lit(1)).alias("taken"))
+        .where(CROWDED * F.col("taken") > F.pow(F.lit(10.0), F.col("length") - 1))
+    )
+    if crowded.isEmpty():
+        return _drawn_surrogates(known, key, staging)
+    in_crowd = (length == crowded["length"]) & (first_digit == crowded["first_digit"]) & (F.col("kind") == "number")
+    dealt = _dealt_numbers(known.join(F.broadcast(crowded), in_crowd, "left_semi"), crowded, key, staging)
+    others = staging.write(known.join(F.broadcast(crowded), in_crowd, "left_anti"))
+    return _drawn_surrogates(others, key, staging).union(dealt)
+
+
+def _dealt_numbers(numbers: DataFrame, crowded: DataFrame, key: str, staging: Staging) -> DataFrame:
+    """Surrogates for all numbers of the ``crowded`` lengths and first digits.
+
+    Of each length and first digit all possible numbers are put in a keyed
+    order, free ones before those of the corpus.  Each number of the corpus
+    takes the one that stands as many places before it as there are free ones,
+    or one place before it, in a circle, when none is free."""
+    group = ["length", "first_digit"]
+    block = 1000
+    possible = (
+        crowded.select(*group, F.explode(F.sequence(F.lit(0), F.ceil(F.pow(F.lit(10.0), F.col("length") - 1) / block) - 1)).alias("block"))
+        .repartition("length", "first_digit", "block")
+        .select(*group, "block", F.explode(F.sequence(F.lit(0), F.lit(block - 1))).alias("in_block"))
+        .select(*group, (F.col("in_block") + block * F.col("block")).alias("rest"))
+        .where(F.col("rest") < F.pow(F.lit(10.0), F.col("length") - 1))
+        .select(*group, F.concat("first_digit", F.lpad(F.col("rest").cast("string"), F.col("length") - 1, F.lit("0"))).alias("value"))
+    )
+    real = F.col("real").isNotNull()
+    marked = possible.join(numbers.select("value", F.lit(True).alias("real")), "value", "left").withColumn("real", real)
+    order = [*map(F.col, group), F.col("real"), F.sha2(F.concat_ws("|", F.lit(key), "value"), 256)]
+    placed = staging.write(with_global_position(marked, order, "place"))
+    sizes = placed.groupBy(*group).agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("size"), F.count_if(~F.col("real")).alias("free")
+    )
+    back = F.greatest("free", F.lit(1))
+    taken = F.col("first") + F.pmod(F.col("place") - F.col("first") - back, F.col("size"))
+    wanted = placed.where("real").join(F.broadcast(staging.write(sizes)), group).select("value", taken.alias("place"))
+    return wanted.join(placed.select("place", F.col("value").alias("surrogate")), "place").select(
+        F.lit("number").alias("kind"), "value", "surrogate"
+    )
+
+
+def _drawn_surrogates(known: DataFrame, key: str, staging: Staging) -> DataFrame:
     current = known.withColumn("attempt", F.lit(0))
     while True:
         made = staging.write(current.withColumn("surrogate", _surrogate(key)))

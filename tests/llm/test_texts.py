@@ -13,7 +13,7 @@ from quibble.llm.importance import importance_sample
 from quibble.llm.jobs import document_languages, tokenizer_path
 from quibble.llm.language_mix import identify_languages, learn_languages
 from quibble.llm.spaced_seeds import benchmark_overlaps
-from quibble.llm.surrogates import replace_personal_data
+from quibble.llm.surrogates import assign_surrogates, replace_personal_data
 from quibble.llm.tag_paths import extract_main_text, main_text
 from quibble.llm.token_counts import count_tokens
 
@@ -90,6 +90,22 @@ def test_personal_data_gets_consistent_surrogates(spark):
     assert other[0] != got[0]
 
 
+@pytest.mark.parametrize("n_numbers", [6_000, 10_000])
+def test_surrogates_never_run_out(spark, n_numbers):
+    # Names and numbers made up for this test.
+    names = [("given-greek-f", f"name{k}") for k in range(4_000)]
+    numbers = [("number", str(10_000 + k)) for k in range(n_numbers)] + [("number", "4930123456")]
+    values = spark.createDataFrame([*names, *numbers], "kind string, value string")
+    got = assign_surrogates(values, "secret").collect()
+    assert {(r.kind, r.value) for r in got} == {*names, *numbers} and len(got) == len(names) + len(numbers)
+    assert len({(r.kind, r.surrogate.lower()) for r in got}) == len(got)
+    assert all(r.surrogate != r.value for r in got)
+    of_numbers = [r for r in got if r.kind == "number"]
+    assert all(len(r.surrogate) == len(r.value) and r.surrogate[0] == r.value[0] for r in of_numbers)
+    real = {value for _, value in numbers}
+    assert sum(r.surrogate not in real for r in of_numbers) == 10_000 - n_numbers + 1
+
+
 def test_overlaps_tolerate_changed_words(spark):
     rng = random.Random(7)
     words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
