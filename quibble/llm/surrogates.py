@@ -25,6 +25,17 @@ from quibble.operators.staging import Staging
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"
 MALE_TITLES = "Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|Κύριος"
 
+# National numbers in groups.  Dates, and counts in groups of three, have other forms.
+_NATIONAL = "|".join(
+    (
+        r"(?:1[ .-])?[2-9]\d\d[ .-]\d{3}[ .-]\d{4}",
+        r"0\d{1,4}[ /-]\d{6,8}",
+        r"0\d{1,4}[ .-]\d{3,4}[ .-]\d{3,4}",
+        r"0\d(?:[ .-]\d\d){4}",
+        r"\d{2,4}[ -]\d{3}[ -]\d\d[ -]\d\d",
+        r"\d{3}(?:[ -]\d\d){3}",
+    )
+)
 _NAME = r"\p{Lu}[\p{L}'’-]+"
 PATTERNS = (
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -32,6 +43,7 @@ PATTERNS = (
     r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     r"(?<![\p{L}\d])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     r"(?<![\p{L}\d])\d{3}-\d{2}-\d{4}(?![\p{L}\d])",
+    rf"(?<![\p{{L}}\d+])(?<!\d[.,/:-])(?:{_NATIONAL})(?![\p{{L}}\d]|[.,/:-]\d)",
     r"(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?![\p{L}\d])",
     r"(?<![\p{L}\d])(?=[A-Fa-f]*\d)[0-9A-Fa-f]{24,}(?![\p{L}\d])",
     rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {_NAME}(?: {_NAME})?",

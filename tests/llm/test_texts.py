@@ -106,6 +106,21 @@ def test_surrogates_never_run_out(spark, n_numbers):
     assert sum(r.surrogate not in real for r in of_numbers) == 10_000 - n_numbers + 1
 
 
+def test_national_phone_numbers_are_replaced(spark):
+    # Numbers made up for this test.
+    phones = ["555-123-4567", "1-800-555-0199", "555.123.4567", "555 123-4567", "020 7946 0958", "01632 960 001",
+              "07700 900123", "030/1234567", "01 23 45 67 89", "040 123 45 67", "612 34 56 78"]
+    others = ["2024-01-15", "15-01-2024", "01.02.2024", "01/02/2024 10:30", "2024-01-15 10:30:45", "3.14.159", "v2.10.300",
+              "123 456 789", "1 234 567 890", "1,234,567", "12 345", "1990-2020", "0.12345678", "100 200 300"]
+    docs = spark.createDataFrame([(k, f"Take {x}, please.") for k, x in enumerate(phones + others)], "doc_id long, text string")
+    got = [r.text for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    shape = lambda text: "".join("0" if x.isdigit() else x for x in text)
+    for phone, text in zip(phones, got):
+        assert phone not in text and shape(text) == shape(f"Take {phone}, please.")
+        assert sum(a != b for a, b in zip(text, f"Take {phone}, please.")) > 3
+    assert got[len(phones) :] == [f"Take {x}, please." for x in others]
+
+
 def test_overlaps_tolerate_changed_words(spark):
     rng = random.Random(7)
     words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
