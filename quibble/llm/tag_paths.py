@@ -10,7 +10,9 @@ element around nearly all of it is the article; its short lines, such as
 headings, belong to it as well.
 
 Parts that say what they are (scripts, forms, menus, footers, adverts,
-comments and the like, by tag, role, class or id) are left out before.
+comments and the like, by tag, role, class or id) are left out before.  Names
+also tell how a page is laid out ("has-sidebar"), so an element is never left
+out by name when it holds an article or most of the page's content.
 """
 
 from __future__ import annotations
@@ -58,6 +60,7 @@ LEFT_OUT_NAMES = frozenset(
     "sponsored subscribe toolbar widget".split()
 )
 _PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？、]")
+ARTICLE_TAGS = ("article", "main")
 ARTICLE_SHARE = 0.9
 
 
@@ -70,22 +73,19 @@ class Block(NamedTuple):
     text: str
 
 
-def _left_out(tag: str, attributes: str, around: list[tuple[str, int, bool]]) -> bool:
-    if tag in LEFT_OUT_TAGS:
-        return True
-    if tag == "header" and not any(x[0] in ("article", "main") for x in around):
-        return True
-    if not attributes:
-        return False
-    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes))
-    return bool(names) and tag not in ("html", "body", "main", "article") and any(
-        word.lower() in LEFT_OUT_NAMES for word in _NAME.findall(names)
-    )
+def _left_out(tag: str, around: list[tuple[str, int, bool]]) -> bool:
+    return tag in LEFT_OUT_TAGS or tag == "header" and not any(x[0] in ARTICLE_TAGS for x in around)
+
+
+def _named_as_left_out(attributes: str) -> bool:
+    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)) if attributes else ""
+    return any(word.lower() in LEFT_OUT_NAMES for word in _NAME.findall(names))
 
 
 def text_blocks(html: str) -> list[Block]:
     """The text blocks of a page, without parts that say they are no content."""
     blocks: list[Block] = []
+    named: set[int] = set()  # elements to leave out by name
     stack: list[tuple[str, int, bool]] = []  # tag, number, left out
     pending: list[str] = []
     place: tuple[str, tuple[int, ...]] = "", ()
@@ -132,11 +132,37 @@ def text_blocks(html: str) -> list[Block]:
             if barrier == ended:
                 close(ended)
         if tag not in VOID and not found["attributes"].endswith("/"):
-            hidden = bool(stack) and stack[-1][2] or _left_out(tag, found["attributes"], stack)
+            hidden = bool(stack) and stack[-1][2] or _left_out(tag, stack)
+            if not hidden and tag not in ("html", "body"):
+                by_name = _named_as_left_out(found["attributes"])
+                if tag == "main" or tag == "article" and not by_name:
+                    named.difference_update(x[1] for x in stack)
+                elif by_name and tag in INLINE:
+                    hidden = True
+                elif by_name and tag != "article":
+                    named.add(number)
             stack.append((tag, number, hidden))
     say(html[at:])
     flush()
-    return blocks
+    return _without_named(blocks, named)
+
+
+def _without_named(blocks: list[Block], named: set[int]) -> list[Block]:
+    """``blocks`` without those in ``named`` elements, except for elements that
+    hold most of the text on high-scoring paths while no article stands elsewhere."""
+    if not any(named.intersection(b.elements) for b in blocks):
+        return blocks
+    content = _content(blocks)
+    sizes = _sizes(content)
+    half = sum(len(b.text) for b in content) / 2
+    articles = lambda b: {e for tag, e in zip(b.path.split("/"), b.elements) if tag in ARTICLE_TAGS}
+
+    def article_elsewhere(element: int) -> bool:
+        around = articles(next(b for b in blocks if element in b.elements))
+        return any(articles(b) - around for b in blocks if element not in b.elements)
+
+    left_out = {e for e in named if sizes.get(e, 0) <= half or article_elsewhere(e)}
+    return [b for b in blocks if left_out.isdisjoint(b.elements)]
 
 
 def path_scores(blocks: list[Block]) -> list[float]:
@@ -158,20 +184,30 @@ def _spread(values: list[float]) -> float:
     return sqrt(sum((v - mean) ** 2 for v in values) / len(values))
 
 
+def _content(blocks: list[Block]) -> list[Block]:
+    """The blocks on high-scoring paths."""
+    scores = path_scores(blocks)
+    least = min(_spread(scores), max(scores))
+    return [b for b, score in zip(blocks, scores) if score >= least]
+
+
+def _sizes(blocks: list[Block]) -> dict[int, int]:
+    """Characters in each element."""
+    sizes: dict[int, int] = defaultdict(int)
+    for block in blocks:
+        for element in block.elements:
+            sizes[element] += len(block.text)
+    return sizes
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's article, joined by line breaks."""
     blocks = text_blocks(html or "")
     if not blocks:
         return ""
-    scores = path_scores(blocks)
-    least = min(_spread(scores), max(scores))
-    content = [b for b, score in zip(blocks, scores) if score >= least]
-    sizes: dict[int, int] = defaultdict(int)
-    depth: dict[int, int] = {}
-    for block in content:
-        for level, element in enumerate(block.elements):
-            sizes[element] += len(block.text)
-            depth[element] = level
+    content = _content(blocks)
+    sizes = _sizes(content)
+    depth = {element: level for b in content for level, element in enumerate(b.elements)}
     enough = ARTICLE_SHARE * sum(len(b.text) for b in content)
     # A lone paragraph is no article; its surroundings may hold the heading.
     around = [e for e in sizes if sizes[e] >= enough and not any(b.elements[-1] == e for b in content)]

@@ -164,3 +164,14 @@ def test_main_text_of_a_page(spark):
     pages = spark.createDataFrame([(1, page, 5), (2, None, 5), (3, "", 5), (3, "plain", 5)], "page_id long, html string, text int")
     got = sorted((r.page_id, r.text) for r in extract_main_text(pages).collect())
     assert got == [(1, expected), (2, ""), (3, ""), (3, "plain")]
+
+
+@pytest.mark.parametrize("wrapper", ["content has-sidebar", "post no-comments"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_layout_names_leave_the_article_in(wrapper, tag):
+    # A page made up for this test.
+    story = ["The first part of the story, which is long enough, ends here.", "The second part, as long as the first, ends here."]
+    page = f"""<body><nav>Home</nav><div class="{wrapper}"><{tag}><h1>Title</h1><p>{story[0]}</p><p>{story[1]}</p></{tag}>
+    <div class="sidebar"><p>Popular</p></div><div class="comments"><article class="comment"><p>Nice, thanks.</p></article></div>
+    </div><p>Imprint</p></body>"""
+    assert main_text(page) == "\n".join(["Title", *story])
