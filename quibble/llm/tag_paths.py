@@ -6,8 +6,9 @@ much text and punctuation for each time it occurs, while menus and notices hold
 little.  For each path the characters and the punctuation per occurrence are
 taken, smoothed over the page's order, fused by multiplication and compared
 with the page's spread.  The paths above it mark the content, and the smallest
-element around nearly all of it is the article; its short lines, such as
-headings, belong to it as well.
+element around nearly all of it is the core of the article; its short lines,
+such as headings, belong to it as well.  So does the rest of an article element
+around the core, and headings and content beside it.
 
 Parts that say what they are (scripts, forms, menus, footers, adverts,
 comments and the like, by tag, role, class or id) are left out before.  Names
@@ -62,6 +63,10 @@ LEFT_OUT_NAMES = frozenset(
 _PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？、]")
 ARTICLE_TAGS = ("article", "main")
 ARTICLE_SHARE = 0.9
+# On pages without article and main elements, content that more blocks than this
+# separate from the article is no part of it.
+FARTHEST = 3
+_HEADING = re.compile(r"(?:^|/)h[1-6](?:/|$)")
 
 
 class Block(NamedTuple):
@@ -211,8 +216,48 @@ def main_text(html: str | None) -> str:
     enough = ARTICLE_SHARE * sum(len(b.text) for b in content)
     # A lone paragraph is no article; its surroundings may hold the heading.
     around = [e for e in sizes if sizes[e] >= enough and not any(b.elements[-1] == e for b in content)]
-    article = max(around, key=depth.__getitem__, default=None)
-    return "\n".join(b.text for b in blocks if article is None or article in b.elements)
+    core = max(around, key=depth.__getitem__, default=None)
+    if core is None:
+        return "\n".join(b.text for b in blocks)
+    return "\n".join(b.text for b in _whole_article(blocks, set(content), core))
+
+
+def _whole_article(blocks: list[Block], content: set[Block], core: int) -> list[Block]:
+    """The blocks of the element ``core`` and what belongs to it outside."""
+    inside = next(b for b in blocks if core in b.elements)
+    outer = list(zip(inside.path.split("/"), inside.elements))[: inside.elements.index(core) + 1]
+    main = next((e for tag, e in outer if tag == "main"), None)
+    article = next((e for tag, e in outer if tag == "article"), main)
+    wanted = [b in content or bool(_HEADING.search(b.path)) for b in blocks]
+    if article is not None:
+        # Of other articles, and of what stands beside this one, the content counts.
+        return [
+            b
+            for b, more in zip(blocks, wanted)
+            if article in b.elements or more and main in b.elements or b in content and "article" in b.path.split("/")
+        ]
+
+    def ends(element: int) -> tuple[int, int]:
+        places = [k for k, b in enumerate(blocks) if element in b.elements]
+        return places[0], places[-1]
+
+    # Nothing says where the article ends: it takes in the elements around it
+    # that add little, then goes on as long as content follows.
+    first, last = ends(core)
+    for tag, element in reversed(outer):
+        start, end = ends(element)
+        if tag in ("html", "body") or first - start > FARTHEST or end - last > FARTHEST:
+            break
+        first, last = start, end
+    for k in range(first - 1, -1, -1):
+        if first - k > FARTHEST + 1:
+            break
+        first = k if wanted[k] else first
+    for k in range(last + 1, len(blocks)):
+        if k - last > FARTHEST + 1:
+            break
+        last = k if blocks[k] in content else last
+    return blocks[first : last + 1]
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

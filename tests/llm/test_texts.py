@@ -175,3 +175,15 @@ def test_layout_names_leave_the_article_in(wrapper, tag):
     <div class="sidebar"><p>Popular</p></div><div class="comments"><article class="comment"><p>Nice, thanks.</p></article></div>
     </div><p>Imprint</p></body>"""
     assert main_text(page) == "\n".join(["Title", *story])
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_heading_and_lead_beside_a_long_body_stay(tag):
+    # A page made up for this test.
+    body = [f"Part {k} of the body goes on for a while, and then, after some more words, it ends." for k in range(20)]
+    inner = "".join(f"<p>{x}</p>" for x in body)
+    note = "A short section, which follows, ends it."
+    page = f"""<body><ul><li>Home<li>News<li>Sport<li>Money<li>Travel</ul><{tag}><h1>Title</h1><p>A lead, in short.</p>
+    <div>{inner}</div><section><p>{note}</p></section></{tag}><ul><li>Terms<li>Imprint</ul></body>"""
+    got = main_text(page).split("\n")
+    assert got == ["Title", "A lead, in short.", *body, note]
