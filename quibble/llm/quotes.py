@@ -2,16 +2,17 @@
 
 A reply repeats what it answers behind ``>`` marks, and what that message had
 quoted behind more of them.  Each message is read line by line; neighbouring
-lines of one quote level are a passage.  The unquoted passages of all messages,
-normalised and hashed, say where a text was first written, and the quoted ones
-are joined to them.  A message answers the one whose text it quotes at the
-lowest level.  Messages that answers connect form a conversation, which is put
+lines of one quote level are a passage.  The unquoted passages of all messages
+and their paragraphs, normalised and hashed, say where a text was first written,
+and the quoted ones are joined to them.  Where many wrote the same, what they
+quoted themselves tells them apart: it stands one level deeper in the reply.  A
+message answers the one whose text it quotes at the lowest level.  Messages that answers connect form a conversation, which is put
 in order of sending and kept without quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quibble.operators.components import component_labels
@@ -20,6 +21,7 @@ from quibble.operators.staging import Staging
 
 _MARKS = r"^(?:\s{0,3}>)+"
 # The line above a quotation that names the writer, in a few languages.
+_PARAGRAPH_END = r"\n(?:--)?(?:\n(?:--)?)+"  # empty lines, or the mark above a signature
 _INTRODUCTION = r"^(?:On|Am|Le|El)\b.*(?:wrote|schrieb.*|écrit|escribió)\s*:\s*$"
 
 
@@ -32,8 +34,9 @@ def link_quotes(
     text.
 
     ``reply_to`` is NULL for a message that quotes nothing, or nothing that an
-    earlier message wrote.  When several messages wrote the same passage the
-    earliest counts.  Messages sent at the same time are taken in the order of
+    earlier message wrote.  A single paragraph is enough.  When several messages
+    wrote the same, the earliest of those that quote the same counts, or else the
+    earliest of all.  Messages sent at the same time are taken in the order of
     their ids.  A message with NULL or empty text has an empty text of its own.
     Rows without an id are left out of conversations: each is returned with
     ``conversation_id`` NULL and position 1.  Repeated ids count as one message
@@ -75,7 +78,7 @@ def link_quotes(
 
 
 def _passages(messages: DataFrame) -> DataFrame:
-    """(id, sent, passage, level, text, digest): runs of lines of one level."""
+    """(id, sent, passage, level, text): runs of lines of one level."""
     lines = (
         messages.select("id", "sent", F.posexplode(F.split("text", r"\r?\n")).alias("line", "raw"))
         .withColumn("marks", F.regexp_extract("raw", _MARKS, 0))
@@ -86,26 +89,50 @@ def _passages(messages: DataFrame) -> DataFrame:
     by_line = Window.partitionBy("id").orderBy("line")
     starts = F.coalesce(F.col("level") != F.lag("level").over(by_line), F.lit(True))
     text = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line", "words"))), lambda x: x["words"]), "\n")
-    normal = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
     return (
         lines.withColumn("passage", F.sum(starts.cast("int")).over(by_line))
         .groupBy("id", "sent", "passage")
         .agg(F.first("level").alias("level"), text.alias("text"))
-        .select("*", F.when(normal != "", F.md5(normal)).alias("digest"))
     )
 
 
+def _normal(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
+
 def _answers(passages: DataFrame) -> DataFrame:
     """(id, reply_to) for each message that quotes an earlier one."""
+    staging = Staging(passages.sparkSession, "originals")
     stamp = F.struct("sent", "id")
-    originals = passages.where("level = 0 and digest is not null").groupBy("digest").agg(F.min(stamp).alias("original"))
-    quoted = passages.where("level > 0 and digest is not null").select("id", "sent", "level", "digest")
-    staged = Staging(passages.sparkSession, "originals").write(originals)
+    whole = _normal(F.col("text"))
+    # What a message quotes at each level; the next lower level answers it.
+    levels = F.map_from_entries(F.sort_array(F.collect_list(F.struct("level", "digest"))))
+    deeper = (
+        passages.where((F.col("level") > 0) & (whole != ""))
+        .groupBy("id", "level")
+        .agg(F.md5(F.min_by(whole, "passage")).alias("digest"))
+        .groupBy("id")
+        .agg(levels.alias("quoted"))
+    )
+    paragraphs = F.transform(F.split("text", _PARAGRAPH_END), _normal)
+    units = staging.write(
+        passages.join(deeper, "id", "left")
+        .select("id", "sent", "level", F.coalesce(F.try_element_at("quoted", F.col("level") + 1), F.lit("")).alias("context"),
+                F.explode(F.array_distinct(F.array_append(paragraphs, whole))).alias("unit"))
+        .where("unit != ''")
+        .select("id", "sent", "level", "context", F.md5("unit").alias("digest"), F.length("unit").alias("size"))
+    )
+    written = staging.write(units.where("level = 0").groupBy("digest", "context").agg(F.min(stamp).alias("original")))
+    first = staging.write(written.groupBy("digest").agg(F.min("original").alias("earliest")))
+    same_context = (F.col("context") != "") & (F.col("original") < stamp)
     return (
-        quoted.join(staged, "digest")
-        .where(F.col("original") < stamp)
+        units.where("level > 0")
+        .join(first, "digest")
+        .where(F.col("earliest") < stamp)
+        .join(written, ["digest", "context"], "left")
+        .withColumn("original", F.when(same_context, F.col("original")).otherwise(F.col("earliest")))
         .groupBy("id", "level", "original")
-        .agg(F.count(F.lit(1)).alias("shared"))
+        .agg(F.sum("size").alias("shared"))
         .groupBy("id")
         .agg(F.max(F.struct(-F.col("level"), "shared", "original")).alias("best"))
         .select("id", F.col("best.original.id").alias("reply_to"))

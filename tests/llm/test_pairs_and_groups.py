@@ -115,3 +115,25 @@ def test_quotes_rebuild_conversations(spark):
         6: (6, None, 1, 0, ""),
         None: (None, None, 1, 0, "no id"),
     }
+
+
+def test_quoted_paragraphs_and_frequent_texts(spark):
+    # Messages made up for this test.
+    messages = [
+        (1, 1, "Shall we meet?\n\nThe room is free on Monday.\n-- \nAnn"),
+        (2, 2, "> The room is free on Monday.\nGood."),
+        (3, 3, "> Shall we meet?\n>\n> The room is free on Monday.\nI will come."),
+        (10, 4, "The report is done."),
+        (11, 5, "> The report is done.\nThanks!"),
+        (20, 6, "The cake is ready."),
+        (21, 7, "> The cake is ready.\nThanks!"),
+        (22, 8, ">> The cake is ready.\n> Thanks!\nEnjoy."),
+        (12, 9, "You are welcome.\n> Thanks!\n>> The report is done."),
+        (30, 10, "> Thanks!\nFor what?"),
+    ]
+    table = spark.createDataFrame(messages, "message_id long, sent_at long, text string")
+    got = {r.message_id: (r.conversation_id, r.reply_to) for r in link_quotes(table).collect()}
+    assert got == {
+        1: (1, None), 2: (1, 1), 3: (1, 1), 10: (10, None), 11: (10, 10), 20: (20, None), 21: (20, 20), 22: (20, 21),
+        12: (10, 11), 30: (10, 11),
+    }
