@@ -5,11 +5,15 @@ marked positions and ignores the others, so a changed word under a gap does no
 harm.  Three masks together find a copied passage of 14 words with two changed
 words wherever these are.  The hashes of the documents are joined with those of
 the benchmark.  Around each hit the words of both texts are then compared one
-by one, and the overlap counts when enough of them agree.
+by one, and the overlap counts when enough of them agree, in a wide window or in a
+short stretch with few changes.  Texts too short for a seed are looked for as
+whole word sequences.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,8 @@ MASKS = ("11100100111", "11001010111", "1011101011")
 SPAN = max(map(len, MASKS))
 WINDOW = 24  # words compared around a hit
 SHARE = 0.75  # of them that must agree
+STRETCH = 14  # words around a hit that are enough
+CHANGES = 2  # with at most so many changed words
 
 
 def words(text: Column) -> Column:
@@ -31,7 +37,7 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda word: F.xxhash64(word))
 
 
-def _seeds(hashes: Column) -> Column:
+def _seeds(hashes: Column, masks: Sequence[str]) -> Column:
     """(value, at) of every mask at every position of an array of word hashes."""
 
     def of_mask(mask: str) -> Column:
@@ -45,11 +51,11 @@ def _seeds(hashes: Column) -> Column:
             ),
         )
 
-    return F.array(*map(of_mask, MASKS))
+    return F.array(*map(of_mask, masks))
 
 
-def _placed_seeds(texts: DataFrame, key: str) -> DataFrame:
-    each_mask = texts.select(key, F.explode(_seeds(F.col("hashes"))).alias("values"))
+def _placed_seeds(texts: DataFrame, key: str, masks: Sequence[str] = MASKS) -> DataFrame:
+    each_mask = texts.select(key, F.explode(_seeds(F.col("hashes"), masks)).alias("values"))
     return each_mask.select(key, F.posexplode("values").alias("at", "value"))
 
 
@@ -66,25 +72,32 @@ def benchmark_overlaps(
     that agree.
 
     Of each text at most ``WINDOW`` words around a hit are compared, fewer
-    where the item ends.  Texts or items of fewer than ``SPAN`` words, NULL and
-    empty ones overlap with nothing.  ``row_key`` is a hash of id and text (see
+    where the item ends; ``STRETCH`` words with at most ``CHANGES`` changed ones
+    are enough.  Items of fewer than ``SPAN`` words must occur as a whole and
+    unchanged.  Texts and items without words overlap with nothing.  ``row_key`` is a hash of id and text (see
     ``row_key``), by which rows without an id can be told apart; repeated rows
     give one result.  Items with the same id count as one item."""
     staging = Staging(docs.sparkSession, "overlaps")
     items = staging.write(
         benchmark.select(F.col(item_col).alias("item"), _word_hashes(F.col(item_text_col)).alias("item_hashes"))
-        .where(F.size("item_hashes") >= SPAN)
+        .where(F.size("item_hashes") > 0)
         .distinct()
         .withColumn("item_key", F.xxhash64("item", "item_hashes"))
     )
     texts = docs.select(
         row_key(id_col, text_col).alias("row_key"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
     )
-    item_seeds = _placed_seeds(items.withColumnRenamed("item_hashes", "hashes"), "item_key").select(
-        "item_key", F.col("at").alias("item_at"), "value"
-    )
+    n_words = F.size("item_hashes")
+    short = sorted(r.n for r in items.where(n_words < SPAN).select(n_words.alias("n")).distinct().collect())
+    seeds_of = lambda chosen, masks: _placed_seeds(
+        items.where(chosen).withColumnRenamed("item_hashes", "hashes"), "item_key", masks
+    ).select("item_key", F.col("at").alias("item_at"), "value")
+    item_seeds = seeds_of(n_words >= SPAN, MASKS)
+    for n in short:
+        item_seeds = item_seeds.union(seeds_of(n_words == n, ["1" * n]))
+    all_masks = [*MASKS, *("1" * n for n in short)]
     hits = staging.write(
-        _placed_seeds(texts.select("row_key", _word_hashes(F.col("text")).alias("hashes")), "row_key")
+        _placed_seeds(texts.select("row_key", _word_hashes(F.col("text")).alias("hashes")), "row_key", all_masks)
         .join(size_checked_broadcast(staging.write(item_seeds)), "value")
         .groupBy("row_key", "item_key", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.collect_set("item_at").alias("item_at"))
@@ -94,7 +107,7 @@ def benchmark_overlaps(
     compared = (
         hits.join(hit_texts.select("row_key", "id", _word_hashes(F.col("text")).alias("hashes")), "row_key")
         .join(size_checked_broadcast(items), "item_key")
-        .withColumn("share", F.array_max(F.transform("item_at", _agreement)))
+        .withColumn("share", F.array_max(F.transform("item_at", lambda at: F.greatest(_agreement(at), _near_agreement(at)))))
     )
     return (
         compared.where(F.col("share") >= SHARE)
@@ -115,3 +128,16 @@ def _agreement(at: Column) -> Column:
     last = F.least(F.size(item), F.size(text) - shift, first + WINDOW) - 1
     same = F.filter(F.sequence(first, last), lambda k: F.get(item, k) == F.get(text, k + shift))
     return F.size(same) / (last - first + 1)
+
+
+def _near_agreement(at: Column) -> Column:
+    """Share of equal words in the best stretch around the seed at this
+    position, or NULL when none has few enough changes."""
+    item, text, shift = F.col("item_hashes"), F.col("hashes"), F.col("shift")
+    first = F.greatest(F.lit(0), -shift, at + SPAN - STRETCH)
+    last = F.least(at, F.size(item) - STRETCH, F.size(text) - shift - STRETCH)
+    equal = lambda start: F.size(
+        F.filter(F.sequence(start, start + STRETCH - 1), lambda k: F.get(item, k) == F.get(text, k + shift))
+    )
+    best = F.array_max(F.filter(F.transform(F.sequence(first, last), equal), lambda n: n >= STRETCH - CHANGES))
+    return F.when(first <= last, best / STRETCH)

@@ -187,3 +187,12 @@ def test_heading_and_lead_beside_a_long_body_stay(tag):
     <div>{inner}</div><section><p>{note}</p></section></{tag}><ul><li>Terms<li>Imprint</ul></body>"""
     got = main_text(page).split("\n")
     assert got == ["Title", "A lead, in short.", *body, note]
+
+
+def test_overlaps_of_short_copies_and_short_items(spark):
+    item = [f"w{k}" for k in range(40)]
+    other = [f"v{k}" for k in range(60)]
+    texts = [[*other, *item[12:25], *other], [*other, "what", "is", "it", *other], [*other, "what", "is", "that", "it"], other]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "What is it?"), (3, "?")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_overlaps(docs, benchmark).collect()) == [(0, 1), (1, 2)]
