@@ -19,11 +19,14 @@ from quibble.llm.embedding_index import near_embeddings
 from quibble.llm.hashing import prepare_texts
 from quibble.llm.importance import importance_sample
 from quibble.llm.language_mix import identify_languages, learn_languages
+from quibble.llm.matrix_bpe import decode_words, encode_words
 from quibble.llm.near_copies import near_copies
 from quibble.llm.spaced_seeds import benchmark_overlaps
 from quibble.llm.surrogates import replace_personal_data
 from quibble.llm.tag_paths import extract_main_text
+from quibble.llm.token_alignment import align_tokens
 from quibble.llm.token_counts import count_tokens
+from quibble.llm.whitening import whiten
 from quibble.operators.joins import size_checked_broadcast
 from quibble.sources.tables import read_table
 
@@ -114,3 +117,31 @@ def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFra
     """All documents, with surrogates for personal data."""
     prepare_texts(spark)
     return replace_personal_data(read_table(spark, folder, "documents"), surrogate_key())
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings along their 32 strongest components, scaled to unit variance."""
+    prepare_texts(spark)
+    return whiten(read_table(spark, folder, "embeddings"))
+
+
+def document_word_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's tokens in the vocabulary for many languages
+    and of the bytes that they decode to."""
+    prepare_texts(spark)
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_words(read_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    return decode_words(encoded, ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level tokens of each document line up with its pieces in
+    the vocabulary with byte fallback."""
+    prepare_texts(spark)
+    docs = read_table(spark, folder, "documents")
+    return align_tokens(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
