@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 
 from quibble.session import prepare
 
-# Text that is hashed at once; bounds the arrays of one task.
+# Text that a task takes at once; bounds its batches.
 SLICE_BYTES = 4 << 20
+# Text whose words are hashed at once; bounds arrays of 8 bytes for each of its
+# bytes, and the tables that a worker process keeps.
+BLOCK_BYTES = 1 << 19
 
 _ODD = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F],
@@ -47,16 +50,16 @@ def weighted(values: np.ndarray) -> np.ndarray:
     return mix((values * (seeds(width, 1000) | np.uint64(1))).sum(axis=1, dtype=np.uint64))
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, row bounds within the bytes) of slices of a
-    string column that hold about ``SLICE_BYTES`` each, or one longer text.  A
+    string column that hold about ``size`` bytes each, or one longer text.  A
     NULL counts as an empty text."""
     texts = texts.cast(pa.large_string()).fill_null("")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8) if texts.buffers()[2] else np.empty(0, np.uint8)
     first = 0
     while first < len(texts):
-        end = int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1
         end = min(max(end, first + 1), len(texts))
         yield first, end, data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first]
         first = end
@@ -85,7 +88,30 @@ class WordHasher:
 
     def words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hash of each word, and for each text the index of its first word
-        (with the total at the end)."""
+        (with the total at the end).  Texts of any length are hashed in blocks
+        that end where a word does."""
+        hashes, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        first = 0
+        while first < len(data):
+            end = self._block_end(data, bounds, first)
+            inside = bounds[np.searchsorted(bounds, first, "left") : np.searchsorted(bounds, end, "right")] - first
+            found, at = self._hash_block(data[first:end], inside)
+            hashes.append(found)
+            starts.append(at + first)
+            first = end
+        return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
+
+    def _block_end(self, data: np.ndarray, bounds: np.ndarray, first: int) -> int:
+        """The first place after a block's length where no word goes on: white
+        space or the end of a text."""
+        text_end = int(bounds[min(np.searchsorted(bounds, first + BLOCK_BYTES, "left"), len(bounds) - 1)])
+        for start in range(first + BLOCK_BYTES, text_end, BLOCK_BYTES):
+            spaces = self._space[data[start : min(start + BLOCK_BYTES, text_end)]]
+            if spaces.any():
+                return start + int(spaces.argmax())
+        return text_end
+
+    def _hash_block(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(data) >= len(self._power):
             self._grow(2 * len(data))
         first_byte = np.zeros(len(data) + 1, bool)
@@ -94,4 +120,4 @@ class WordHasher:
         starts = np.flatnonzero(inside & (first_byte[:-1] | ~np.concatenate(([False], inside[:-1]))))
         ends = np.flatnonzero(inside & (first_byte[1:] | ~np.concatenate((inside[1:], [False])))) + 1
         sums = np.concatenate(([np.uint64(0)], (self._value[data] * self._power[: len(data)]).cumsum(dtype=np.uint64)))
-        return mix((sums[ends] - sums[starts]) * self._back[starts]), np.searchsorted(starts, bounds)
+        return mix((sums[ends] - sums[starts]) * self._back[starts]), starts

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quibble.llm.hashing import text_slices
+from quibble.llm.hashing import BLOCK_BYTES, text_slices
 
 BUCKETS = 4096
 ROUNDS = 12
@@ -66,7 +66,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
         totals: dict[str, np.ndarray] = {}
         texts: dict[str, int] = {}
         for batch in batches:
-            for first, end, data, bounds in text_slices(pc.utf8_lower(batch.column(0))):
+            for first, end, data, bounds in text_slices(pc.utf8_lower(batch.column(0)), BLOCK_BYTES):
                 encoded = batch.column(1).slice(first, end - first).dictionary_encode()
                 names = encoded.dictionary.to_pylist()
                 which = encoded.indices.to_numpy()
@@ -147,14 +147,16 @@ def identify_languages(
     are no models.  All rows are returned, repeated ones too; returned columns
     that are already named like a result are replaced."""
     returned = [c for c in returned if c not in ("lang_pred", "score", "languages")]
-    texts = docs.select(F.col(text_col).alias("_text"), *returned)
+    # A text that is returned as well goes to Python only once.
+    position = returned.index(text_col) if text_col in returned else len(returned)
+    texts = docs.select(*returned, *([] if text_col in returned else [F.col(text_col).alias("_text")]))
     names = np.array([*models.languages, UNKNOWN], dtype=object)
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lettered = pc.match_substring_regex(batch.column(0), r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-            kept = batch.select([k for k in range(1, batch.num_columns)])
-            for first, end, data, bounds in text_slices(pc.utf8_lower(batch.column(0))):
+            lettered = pc.match_substring_regex(batch.column(position), r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+            kept = batch.select(list(range(len(returned))))
+            for first, end, data, bounds in text_slices(pc.utf8_lower(batch.column(position)), BLOCK_BYTES):
                 rows, buckets = _trigrams(data, bounds)
                 for a in range(first, end, BLOCK):
                     b = min(a + BLOCK, end)
@@ -185,5 +187,5 @@ def identify_languages(
         )
 
     results = {"lang_pred": "string", "score": "double", "languages": "array<struct<lang:string,share:double>>"}
-    empty = texts.drop("_text").select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in results.items()])
+    empty = docs.select(*returned, *[F.lit(None).cast(kind).alias(name) for name, kind in results.items()])
     return texts.mapInArrow(identified, empty.schema)
