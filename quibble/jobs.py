@@ -474,23 +474,43 @@ def incremental_daily_refresh(
     return store.daily()
 
 
-def _refresh(spark: SparkSession, folder: str, root: str | None, run_ts: dt.datetime) -> refresh.Refresh:
+def _refresh(
+    spark: SparkSession,
+    folder: str,
+    root: str | None,
+    run_ts: dt.datetime,
+    as_of: dt.date = gold.DEFAULT_AS_OF,
+    landing_root: str | None = None,
+    listing: DataFrame | None = None,
+) -> refresh.Refresh:
     data = DataSet(prepare(spark), folder)
     return refresh.Refresh(
         spark,
         root or new_run_dir(spark, "daily-refresh"),
         {name: getattr(data, name) for name in LANDED_TABLES},
-        data.landed_files,
+        data.landed_files if listing is None else listing,
         data.load_ledger,
         run_ts,
+        as_of,
+        landing_root,
     )
 
 
 def run_daily_refresh(
-    spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS, root: str | None = None
+    spark: SparkSession,
+    folder: str,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    root: str | None = None,
+    as_of: dt.date = gold.DEFAULT_AS_OF,
+    landing_root: str | None = None,
+    listing: DataFrame | None = None,
 ) -> DataFrame:
-    """The whole daily job; returns its run report."""
-    return _refresh(spark, folder, root, run_ts).run()
+    """The whole daily job; returns its run report.
+
+    ``landing_root`` is the folder that the paths of the listing are relative
+    to; its due files are copied into the raw tables first.  ``listing`` takes
+    the place of the stored one."""
+    return _refresh(spark, folder, root, run_ts, as_of, landing_root, listing).run()
 
 
 def resume_daily_refresh(
@@ -499,12 +519,15 @@ def resume_daily_refresh(
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     root: str | None = None,
     stopped_after: str = "curated_checks",
+    landing_root: str | None = None,
+    listing: DataFrame | None = None,
 ) -> DataFrame:
     """A daily run stopped after ``stopped_after`` and started again with the
     same run time; finished steps are skipped."""
     root = root or new_run_dir(spark, "daily-refresh")
-    _refresh(spark, folder, root, run_ts).run(stop_after=stopped_after)
-    return _refresh(spark, folder, root, run_ts).run()
+    start = lambda: _refresh(spark, folder, root, run_ts, landing_root=landing_root, listing=listing)
+    start().run(stop_after=stopped_after)
+    return start().run()
 
 
 def publish_gold_gated(

@@ -3,7 +3,7 @@ gold, publish atomically, report.
 
 Layout under a refresh root (a folder on shared storage)::
 
-    <root>/ledger/run=<run id>/          load-ledger entries added by a run
+    <root>/raw/                          raw tables and their load ledger
     <root>/runs/<run id>/curated/<table>
     <root>/runs/<run id>/checks/{curated,gold}
     <root>/runs/<run id>/gold/<table>     staged gold of the run
@@ -31,7 +31,8 @@ from pyspark.sql import types as T
 
 from quibble.operators.checks import all_passed
 from quibble.plans import curated, gold, quality
-from quibble.sources import landing
+from quibble.sources.raw import RawStore
+from quibble.sources.tables import read_if_written
 
 CURATED_TABLES = ["agents", "customers", "call_center_logs", "social_media", "website_complaint_forms"]
 GOLD_TABLES = ["dim_agents", "dim_customers", "fct_all_complaints", "agg_daily_complaints", "agg_agent_performance"]
@@ -65,6 +66,7 @@ class Refresh:
         ledger: DataFrame,
         run_ts: dt.datetime,
         as_of: dt.date = gold.DEFAULT_AS_OF,
+        landing_root: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -73,17 +75,14 @@ class Refresh:
         self.ledger = ledger
         self.run_ts = run_ts
         self.as_of = as_of
+        self.landing_root = landing_root
         self.run_id = run_id_for(run_ts)
         self.run_dir = f"{self.root}/runs/{self.run_id}"
 
     # storage helpers ---------------------------------------------------------
 
     def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except Exception:  # missing folder
-            return False
+        return read_if_written(self.spark, path) is not None
 
     def _write(self, df: DataFrame, path: str) -> int:
         df.write.mode("overwrite").parquet(path)
@@ -103,21 +102,10 @@ class Refresh:
     # steps -------------------------------------------------------------------
 
     def load(self) -> None:
-        """Record the due landed files in the ledger.  The landed tables are
-        the raw tables after loading; copying file contents into raw tables
-        is done by :func:`quibble.sources.raw.load_due_files`."""
-        due = landing.due_files(self.listing, self._ledger_all())
-        entries = due.select("path", "size", "modification_time", F.lit(self.run_ts).cast("timestamp").alias("loaded_at"))
-        entries.write.mode("overwrite").parquet(f"{self.root}/ledger/run={self.run_id}")
-
-    def _ledger_all(self) -> DataFrame:
-        ledger = self.ledger.select("path", "size", "modification_time", "loaded_at")
-        added = f"{self.root}/ledger"
-        if self._exists(added):
-            # Entries of this very run are not "already loaded" for a retry of it.
-            earlier = self._read(added).where(F.col("run") != self.run_id).select(*ledger.columns)
-            ledger = ledger.unionByName(earlier)
-        return ledger
+        """Copy the due landed files into the raw tables.  Without a landing
+        folder another job copies them, and this one has nothing to load."""
+        if self.landing_root is not None:
+            RawStore(self.spark, f"{self.root}/raw").load(self.listing, self.landing_root, self.run_ts, known=self.ledger)
 
     def build_curated(self) -> None:
         tables = {

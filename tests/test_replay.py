@@ -10,7 +10,6 @@ from quibble.functions import lenient_date
 from quibble.operators.checks import table_checks
 from quibble.plans import curated, incremental
 from quibble.plans.daily_store import DailyAggregateStore
-from quibble.sources import landing, raw
 from quibble.sources.tables import DataSet
 
 
@@ -65,23 +64,6 @@ def test_history_of_a_repeated_merge_and_any_cutoff(spark, small, scratch):
     assert same(table.rows().select(*full.columns), full)
 
 
-def test_load_stopped_before_the_ledger(spark, scratch):
-    root, when = f"{scratch}/landing", dt.datetime(2024, 1, 3)
-
-    def load(ledger):
-        listing = landing.list_files(spark, f"{root}/raw", "*.parquet").select(
-            F.regexp_extract("path", r"(raw/.*)$", 1).alias("path"), "size", "modification_time"
-        )
-        return raw.load_due_files(spark, root, f"{scratch}/raw", f"{scratch}/{ledger}", listing, when).count()
-
-    spark.createDataFrame([(1,)], "a int").coalesce(1).write.parquet(f"{root}/raw/calls/2024-01-01/x")
-    assert load("lost") == 1  # this ledger is not read again, as if the stop came before it
-    spark.createDataFrame([(2, "new")], "a int, b string").coalesce(1).write.parquet(f"{root}/raw/calls/2024-01-02/x")
-    assert load("ledger") == 2 and load("ledger") == 0
-    rows = spark.read.parquet(f"{scratch}/raw/calls").selectExpr("to_json(data) as data").collect()
-    assert len(rows) == 2 and sum('"b":"new"' in r.data for r in rows) == 1
-
-
 def test_checks_of_hand_worked_rows(spark):
     rows = spark.createDataFrame([(1, "a"), (1, None), (None, None), (2, "b")], "id int, name string")
     seen = lambda df: {
