@@ -456,9 +456,9 @@ def customer_history_scd2(
     ``cutoff``, then merged with the later landings."""
     rows = DataSet(prepare(spark), folder).customer_rows
     table = incremental.BucketedTable(spark, root or new_run_dir(spark, "customer-history"), "customer_id")
-    table.create(incremental.build_customer_history(_before(rows, cutoff)))
+    incremental.create_customer_history(table, _before(rows, cutoff))
     incremental.merge_customer_history(table, _from(rows, cutoff))
-    return table.rows().select(*incremental.HISTORY_COLUMNS)
+    return incremental.stored_customer_history(table)
 
 
 def incremental_daily_refresh(

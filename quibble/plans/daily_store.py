@@ -18,16 +18,15 @@ Applying a batch of newly landed rows of one channel:
    channels' day partitions and replaces just those aggregate partitions.
 
 Work is proportional to the days a batch touches plus one narrow key scan,
-not to the whole history.  Each rewrite is checkpointed to the session's
-checkpoint folder before it replaces its partitions.
+not to the whole history.  A rewrite becomes visible as a whole, so a stop
+leaves the stored days as they were.
 
 A batch can be replayed after a stop at any point, and a landing can arrive in
 several batches.  The newest row of a key is the same however often it is
-offered; rows without a key carry the fingerprint of their batch and replace
-their own.  The touched days, among them those that a complaint has left, are
-written down before the store changes, so a replay refreshes them as well.  A day that loses all its rows
-keeps a placeholder row (skipped by readers) so that its stale partition is
-replaced too.
+offered; rows without a key carry the name of their batch and replace their own.
+A stream names its batches; others are named by their content.  The touched
+days, among them those that a complaint has left, are written down before the
+store changes, so a replay refreshes them as well.
 """
 
 from __future__ import annotations
@@ -39,12 +38,11 @@ from pyspark.sql import functions as F
 
 from quibble.functions import day_start, hours_crossed
 from quibble.operators.dedupe import latest_per_key
+from quibble.operators.parted import NO_VALUE, PART, PartedTable
 from quibble.plans import curated, gold
 from quibble.plans.incremental import BATCH, batch_fingerprint
 from quibble.sources.tables import read_if_written
 
-DAY = "_day"
-PLACEHOLDER = "_placeholder"
 
 CHANNELS = {
     "call_center": {
@@ -75,15 +73,7 @@ CHANNELS = {
 
 
 def _day_of(c: Column) -> Column:
-    return F.date_format(c, "yyyy-MM-dd")
-
-
-def _in_days(days: list[str | None]) -> Column:
-    named = [d for d in days if d is not None]
-    cond = F.col(DAY).isin(named) if named else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(DAY).isNull()
-    return cond
+    return F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit(NO_VALUE))
 
 
 class DailyAggregateStore:
@@ -93,108 +83,69 @@ class DailyAggregateStore:
 
     # storage ---------------------------------------------------------------
 
-    def channel_path(self, channel: str) -> str:
-        return f"{self.root}/curated/{channel}"
+    def _channel(self, channel: str) -> PartedTable:
+        return PartedTable(self.spark, f"{self.root}/curated/{channel}")
 
     @property
-    def daily_path(self) -> str:
-        return f"{self.root}/daily"
-
-    def _read_or_none(self, path: str) -> DataFrame | None:
-        """The stored rows; a day folder's name is text whatever it looks like."""
-        stored = read_if_written(self.spark, path)
-        return None if stored is None else stored.withColumn(DAY, F.col(DAY).cast("string"))
-
-    def _replace_days(self, rows: DataFrame, path: str, days: list[str | None]) -> None:
-        """Replace the partitions of ``days`` in ``path`` with ``rows``.
-
-        The rows are checkpointed first (to the session's checkpoint folder):
-        that materialises them once and cuts their lineage, since Spark will
-        not overwrite files the plan still reads.  Touched days that end up
-        without rows get a placeholder so their stale partitions are replaced
-        as well."""
-        # Rebalancing splits days with very many rows over several tasks.
-        frozen = rows.hint("rebalance", DAY).checkpoint(eager=True)
-        present = {r[DAY] for r in frozen.select(DAY).distinct().collect()}
-        emptied = [d for d in days if d not in present]
-        if emptied:
-            frozen = frozen.unionByName(self._placeholders(emptied, frozen))
-        (
-            frozen.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY)
-            .parquet(path)
-        )
-
-    def _placeholders(self, days: list[str | None], like: DataFrame) -> DataFrame:
-        """One skipped row per day, shaped like ``like``."""
-        fields = [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields if f.name not in (DAY, PLACEHOLDER)]
-        day_rows = self.spark.createDataFrame([(d,) for d in days], f"{DAY} string")
-        return day_rows.select(*fields, F.lit(True).alias(PLACEHOLDER), DAY).select(*like.columns)
-
-    def channel_rows(self, channel: str) -> DataFrame | None:
-        stored = self._read_or_none(self.channel_path(channel))
-        return None if stored is None else stored.where(~F.col(PLACEHOLDER))
+    def _daily(self) -> PartedTable:
+        return PartedTable(self.spark, f"{self.root}/daily")
+
+    def channel_rows(self, channel: str, days: Iterable[str] | None = None) -> DataFrame | None:
+        return self._channel(channel).read(days)
 
     # building ----------------------------------------------------------------
 
     def _stored_shape(self, channel: str, typed: DataFrame) -> DataFrame:
         spec = CHANNELS[channel]
-        return typed.select(*spec["columns"]).withColumns(
-            {PLACEHOLDER: F.lit(False), DAY: _day_of(F.col(spec["request"]))}
-        )
+        return typed.select(*spec["columns"]).withColumn(PART, _day_of(F.col(spec["request"])))
 
-    def apply(self, channel: str, landed: DataFrame) -> list[str | None]:
-        """Merge one channel's newly landed rows; returns the touched days."""
+    def apply(self, channel: str, landed: DataFrame, batch: str | None = None) -> list[str]:
+        """Merge one channel's newly landed rows; returns the touched days.
+        ``batch`` names them: the same name again means a replay."""
         spec = CHANNELS[channel]
         key = spec["key"]
-        batch = batch_fingerprint(landed)
+        batch = batch or batch_fingerprint(landed)
         incoming = self._stored_shape(channel, spec["type"](landed)).withColumn(BATCH, F.lit(batch))
-        stored = self._read_or_none(self.channel_path(channel))
-        keys = incoming.where(F.col(key).isNotNull()).select(key).distinct()
-        day_sources = [incoming.select(DAY)]
+        stored = self.channel_rows(channel)
+        touched = incoming.select(PART)
         if stored is not None:
-            day_sources.append(stored.select(key, DAY).join(keys, key, "left_semi").select(DAY))
-        days_df = day_sources[0]
-        for extra in day_sources[1:]:
-            days_df = days_df.unionByName(extra)
+            keys = incoming.where(F.col(key).isNotNull()).select(key).distinct()
+            touched = touched.unionByName(stored.select(key, PART).join(keys, key, "left_semi").select(PART))
         # The touched days are calendar days: a bounded list, safe to collect.
-        days = {r[DAY] for r in days_df.distinct().collect()}
+        days = {r[PART] for r in touched.distinct().collect()}
         if not days:
             return []
         days = self._note_touched(channel, batch, days)
-        if stored is None:
-            base = incoming.limit(0)
-        else:
-            base = stored.where(_in_days(days) & ~F.col(PLACEHOLDER))
-            base = base.where(F.col(key).isNotNull() | (F.col(BATCH) != batch))
-        merged = latest_per_key(base.unionByName(incoming), [key], spec["ties"]).select(*incoming.columns)
-        self._replace_days(merged, self.channel_path(channel), days)
+        offered = incoming
+        if stored is not None:
+            others = F.col(key).isNotNull() | (F.col(BATCH) != batch)
+            offered = self.channel_rows(channel, days).where(others).unionByName(incoming)
+        self._channel(channel).replace(latest_per_key(offered, [key], spec["ties"]).select(*incoming.columns), days)
         return days
 
-    def _note_touched(self, channel: str, batch: str, days: set[str | None]) -> list[str | None]:
+    def _note_touched(self, channel: str, batch: str, days: set[str]) -> list[str]:
         """Write down the touched days of a batch, with those that an earlier,
         stopped run of it noted."""
         path = f"{self.root}/touched/{channel}/{batch}"
         noted = read_if_written(self.spark, path)
         if noted is not None:
-            days = days | {r[DAY] for r in noted.collect()}
-        found = sorted(days, key=lambda d: (d is not None, d or ""))
-        self.spark.createDataFrame([(d,) for d in found], f"{DAY} string").write.mode("overwrite").parquet(path)
-        return found
+            days = days | {r[PART] for r in noted.collect()}
+        found = self.spark.createDataFrame([(d,) for d in sorted(days)], f"{PART} string")
+        found.coalesce(1).write.mode("overwrite").parquet(path)
+        return sorted(days)
 
-    def refresh_days(self, days: Iterable[str | None]) -> None:
+    def refresh_days(self, days: Iterable[str]) -> None:
         """Recompute the aggregate for ``days`` from the stored channels."""
         days = list(days)
         if not days:
             return
         parts = []
         for channel, spec in CHANNELS.items():
-            rows = self.channel_rows(channel)
+            rows = self.channel_rows(channel, days)
             if rows is None:
                 continue
             parts.append(
-                rows.where(_in_days(days)).select(
+                rows.select(
                     F.lit(channel).alias("channel"),
                     day_start(F.col(spec["request"])).alias("request_day"),
                     F.col(spec["resolution"]).isNotNull().alias("resolved_flag"),
@@ -204,21 +155,18 @@ class DailyAggregateStore:
         facts = parts[0]
         for part in parts[1:]:
             facts = facts.unionByName(part)
-        recomputed = gold.agg_daily_complaints(facts).withColumns(
-            {PLACEHOLDER: F.lit(False), DAY: _day_of(F.col("request_day"))}
-        )
-        self._replace_days(recomputed, self.daily_path, days)
+        self._daily.replace(gold.agg_daily_complaints(facts).withColumn(PART, _day_of(F.col("request_day"))), days)
 
     def apply_and_refresh(self, landed_by_channel: dict[str, DataFrame]) -> None:
-        touched: set[str | None] = set()
+        touched: set[str] = set()
         for channel, rows in landed_by_channel.items():
             touched.update(self.apply(channel, rows))
-        self.refresh_days(sorted(touched, key=lambda d: (d is None, d or "")))
+        self.refresh_days(sorted(touched))
 
     def daily(self) -> DataFrame:
-        stored = self._read_or_none(self.daily_path)
+        stored = self._daily.read()
         if stored is None:
             return self.spark.createDataFrame([], "request_day timestamp_ntz, channel string, total_complaints bigint, "
                                                   "total_resolved bigint, avg_resolution_hours double, "
                                                   "total_unresolved bigint")
-        return stored.where(~F.col(PLACEHOLDER)).select(*gold.DAILY_COLUMNS)
+        return stored.select(*gold.DAILY_COLUMNS)

@@ -1,9 +1,8 @@
 """Stored tables that are updated in place by later landings.
 
-* :class:`BucketedTable` keeps a table hash-partitioned by key into a fixed
-  number of bucket folders; a merge rewrites only the buckets that hold
-  affected keys (dynamic partition overwrite), through a staging copy so that
-  no job reads and overwrites the same files.
+* :class:`BucketedTable` keeps a table in hash buckets of its key, as many as its
+  size asks for; a merge writes the buckets that hold affected keys anew and
+  publishes them at once, so a stop loses no row;
 * :func:`upsert_calls` merges newly landed call-log rows into the stored
   curated call table: newest landing wins, ties by the curated rule.
 * :func:`merge_customer_history` keeps a versioned (type-2) history of each
@@ -20,25 +19,17 @@ own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quibble.operators.dedupe import ascending_nulls_last, latest_per_key
-from quibble.operators.staging import Staging
+from quibble.operators.parted import PART, PartedTable
 from quibble.plans import curated
 
-DEFAULT_BUCKETS = 16
-BUCKET = "_bucket"
+ROWS_PER_BUCKET = 1_000_000
 BATCH = "_batch"
 
 
-def bucket_of(key: str, buckets: int):
-    """Stable bucket number of a key column (NULL keys share a bucket)."""
-    return F.pmod(F.xxhash64(F.coalesce(F.col(key), F.lit(""))), F.lit(buckets)).cast("int")
-
-
 def batch_fingerprint(rows: DataFrame) -> str:
     """A name for the content of ``rows``, whatever their order."""
     total = F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]).cast("decimal(38,0)"))
@@ -46,55 +37,41 @@ def batch_fingerprint(rows: DataFrame) -> str:
 
 
 class BucketedTable:
-    """A Parquet table partitioned into key buckets."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.buckets = buckets
+    """A Parquet table in buckets of its key."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int | None = None):
+        self._stored = PartedTable(spark, f"{path.rstrip('/')}/rows")
+        self._sizes = f"{path.rstrip('/')}/buckets"
+        self._spark = spark
+        self._key = key
+        self._wanted = buckets
+
+    def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Rows with their bucket; NULL keys share one."""
+        number = F.pmod(F.xxhash64(F.coalesce(F.col(self._key), F.lit(""))), F.lit(buckets))
+        return rows.withColumn(PART, number.cast("string"))
+
+    def _buckets(self) -> int:
+        return self._spark.read.parquet(self._sizes).first()[0]
+
+    def create(self, df: DataFrame, expected_rows: int = 0) -> None:
+        """Write the whole table.  It gets buckets for ``expected_rows``, of about
+        a million rows each."""
+        buckets = self._wanted or expected_rows // ROWS_PER_BUCKET + 1
+        self._spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(self._sizes)
+        self._stored.replace(self._placed(df, buckets))
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
+    def rows(self) -> DataFrame:
+        return self._stored.read().drop(PART)
 
-    def read(self) -> DataFrame:
-        """Stored rows with their bucket; the schema is kept beside them, as a
-        table may have no rows."""
-        schema = self.spark.read.parquet(f"{self.path}/schema").schema
-        return self.spark.read.schema(schema).parquet(self.data_path)
+    def affected(self, incoming: DataFrame) -> tuple[list[str], DataFrame]:
+        """The buckets of the incoming keys, and their stored rows."""
+        found = self._placed(incoming, self._buckets()).select(PART).distinct().collect()
+        parts = [row[PART] for row in found]
+        return parts, self._stored.read(parts).drop(PART)
 
-    def rows(self) -> DataFrame:
-        return self.read().drop(BUCKET)
-
-    def create(self, df: DataFrame) -> None:
-        """Write the whole table."""
-        placed = df.withColumn(BUCKET, bucket_of(self.key, self.buckets))
-        placed.limit(0).write.mode("overwrite").parquet(f"{self.path}/schema")
-        placed.write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path)
-
-    def affected_buckets(self, incoming: DataFrame) -> list[int]:
-        """Bucket numbers of the incoming keys (at most ``buckets`` values)."""
-        found = incoming.select(bucket_of(self.key, self.buckets).alias("b")).distinct().collect()
-        return sorted(r.b for r in found)
-
-    def stored_in(self, buckets: Sequence[int]) -> DataFrame:
-        """Stored rows of some buckets; the bucket filter prunes folders."""
-        return self.read().where(F.col(BUCKET).isin(list(buckets))).drop(BUCKET)
-
-    def replace_buckets(self, rows: DataFrame) -> None:
-        """Replace the buckets present in ``rows`` and leave the others.  The
-        new content is staged first, since Spark cannot overwrite files it is
-        reading."""
-        staging = Staging(self.spark, "merge")
-        staged = staging.write(rows.withColumn(BUCKET, bucket_of(self.key, self.buckets)))
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.data_path)
-        )
-        staging.drop(staged)
+    def replace(self, rows: DataFrame, parts: list[str]) -> None:
+        self._stored.replace(self._placed(rows, self._buckets()), parts)
 
 
 # Curated call table ----------------------------------------------------------
@@ -102,20 +79,21 @@ class BucketedTable:
 
 def create_call_table(table: BucketedTable, landed: DataFrame) -> None:
     """Build the stored curated call table from landed rows."""
-    table.create(curated.curated_call_center_logs(landed).withColumn(BATCH, F.lit(batch_fingerprint(landed))))
+    calls = curated.curated_call_center_logs(landed).withColumn(BATCH, F.lit(batch_fingerprint(landed)))
+    table.create(calls, landed.count())
 
 
 def upsert_calls(table: BucketedTable, landed: DataFrame) -> None:
     """Merge newly landed call-log rows into the stored curated call table by
     call id; only buckets holding affected call ids are rewritten."""
     incoming = curated.type_call_center_logs(landed)
-    buckets = table.affected_buckets(incoming)
+    buckets, stored = table.affected(incoming)
     if not buckets:
         return
     batch = batch_fingerprint(landed)
-    stored = table.stored_in(buckets).where(F.col("call_id").isNotNull() | (F.col(BATCH) != batch))
+    stored = stored.where(F.col("call_id").isNotNull() | (F.col(BATCH) != batch))
     offered = stored.unionByName(incoming.select(*curated.CALL_COLUMNS).withColumn(BATCH, F.lit(batch)))
-    table.replace_buckets(latest_per_key(offered, ["call_id"], curated.CALL_TIE_COLUMNS))
+    table.replace(latest_per_key(offered, ["call_id"], curated.CALL_TIE_COLUMNS), buckets)
 
 
 # Customer history --------------------------------------------------------------
@@ -139,45 +117,51 @@ def _history_candidates(rows: DataFrame) -> DataFrame:
 
 def _versions(candidates: DataFrame) -> DataFrame:
     """Collapse ordered candidate rows into versions.  A row starts a version
-    when it is the customer's first or its attributes differ from the
-    previous row's."""
+    when it is the customer's first or its attributes differ from the previous
+    row's.  Of the customer's latest load time the other rows stay as well,
+    without a version: more rows of that time may still come between them."""
     order = Window.partitionBy("customer_id").orderBy(F.col("valid_from"), *ascending_nulls_last(TRACKED))
-    same_as_previous = F.lit(True)
+    same_as_previous = F.row_number().over(order) > 1
     for c in TRACKED:
         same_as_previous = same_as_previous & F.col(c).eqNullSafe(F.lag(c).over(order))
-    starts = candidates.withColumn(
-        "_starts", F.when(F.row_number().over(order) == 1, True).otherwise(~same_as_previous)
-    ).where("_starts")
-    numbered = starts.withColumn(
-        "version", (F.row_number().over(Window.partitionBy("customer_id").orderBy(
-            F.col("valid_from"), *ascending_nulls_last(TRACKED)))).cast("int")
-    )
-    following = Window.partitionBy("customer_id").orderBy("version")
-    return numbered.withColumn("valid_to", F.lead("valid_from").over(following)).withColumn(
-        "is_current", F.col("valid_to").isNull()
-    )
+    latest = F.max("valid_from").over(Window.partitionBy("customer_id"))
+    marked = candidates.distinct().withColumns({"_starts": ~same_as_previous, "_latest": latest})
+    kept = marked.where(F.col("_starts") | (F.col("valid_from") == F.col("_latest")))
+    number = F.count_if(F.col("_starts")).over(order)
+    following = Window.partitionBy("customer_id", "_starts").orderBy("version")
+    numbered = kept.withColumn("version", F.when(F.col("_starts"), number).cast("int"))
+    valid_to = F.when(F.col("_starts"), F.lead("valid_from").over(following))
+    return numbered.withColumn("valid_to", valid_to).withColumn("is_current", F.col("_starts") & F.col("valid_to").isNull())
 
 
 def build_customer_history(rows: DataFrame) -> DataFrame:
     """Versioned history of every customer from all its landed rows."""
-    return _versions(_history_candidates(rows)).select(*HISTORY_COLUMNS)
+    return _versions(_history_candidates(rows)).where("_starts").select(*HISTORY_COLUMNS)
+
+
+def create_customer_history(table: BucketedTable, landed: DataFrame) -> None:
+    """Store the history of all landed rows."""
+    table.create(_versions(_history_candidates(landed)).select(*HISTORY_COLUMNS), landed.count())
+
+
+def stored_customer_history(table: BucketedTable) -> DataFrame:
+    """The versions of every customer in a stored history."""
+    return table.rows().where("version is not null").select(*HISTORY_COLUMNS)
 
 
 def merge_customer_history(table: BucketedTable, landed: DataFrame) -> None:
     """Merge new customer landings into the stored history.
 
-    The stored versions of an affected customer are the moments at which an
-    attribute changed.  Together with the new rows they are collapsed again, so
-    a repeated merge finds nothing new.  Landings are expected in load-time
-    order; those of one load time may come in any order and in parts."""
+    The stored rows of an affected customer are the moments at which an
+    attribute changed, and all rows of the latest load time.  Together with the
+    new rows they are collapsed again, so a repeated merge finds nothing new.
+    Landings are expected in load-time order; those of one load time may come in
+    any order and in parts."""
     incoming = _history_candidates(landed)
-    buckets = table.affected_buckets(incoming)
+    buckets, stored = table.affected(incoming)
     if not buckets:
         return
-    stored = table.stored_in(buckets)
     affected = incoming.select("customer_id").distinct()
-    untouched = stored.join(affected, "customer_id", "left_anti")
+    untouched = stored.join(affected, "customer_id", "left_anti").select(*HISTORY_COLUMNS)
     known = stored.join(affected, "customer_id", "left_semi").select(*incoming.columns)
-    table.replace_buckets(
-        untouched.select(*HISTORY_COLUMNS).unionByName(_versions(known.unionByName(incoming)).select(*HISTORY_COLUMNS))
-    )
+    table.replace(untouched.unionByName(_versions(known.unionByName(incoming)).select(*HISTORY_COLUMNS)), buckets)

@@ -110,11 +110,10 @@ def test_load_raw_once_is_idempotent(spark, small, scratch):
         F.regexp_extract("path", r"(raw/.*)$", 1).alias("path"), "size", "modification_time"
     )
     when = dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc)
-    first = raw.load_due_files(spark, root, f"{scratch}/raw", f"{scratch}/ledger", listing, when)
-    assert first.count() > 0
-    again = raw.load_due_files(spark, root, f"{scratch}/raw", f"{scratch}/ledger", listing, when)
-    assert again.count() == 0
-    loaded = spark.read.parquet(f"{scratch}/raw/agents")
+    store = raw.RawStore(spark, f"{scratch}/store")
+    assert store.load(listing, root, when).count() > 0
+    assert store.load(listing, root, when + dt.timedelta(days=1)).count() == 0
+    loaded = store.read("agents")
     assert loaded.count() == rows.count()
     ids = loaded.select(F.variant_get("data", "$.iD", "bigint").alias("iD"))
     assert_same(ids, rows.select("iD"))

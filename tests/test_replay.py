@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quibble import jobs
 from quibble.functions import lenient_date
 from quibble.operators.checks import table_checks
+from quibble.operators.parted import PART, PartedTable
 from quibble.plans import curated, incremental
 from quibble.plans.daily_store import DailyAggregateStore
 from quibble.sources.tables import DataSet
@@ -58,10 +59,50 @@ def test_history_of_a_repeated_merge_and_any_cutoff(spark, small, scratch):
     for cutoff in (dt.datetime(2000, 1, 1), dt.datetime(2100, 1, 1)):
         assert same(jobs.customer_history_scd2(spark, small, cutoff=cutoff), full)
     table = incremental.BucketedTable(spark, scratch, "customer_id", buckets=4)
-    table.create(full)
+    incremental.create_customer_history(table, rows)
     newest = rows.where(F.col("load_timestamp") == rows.agg(F.max("load_timestamp")).first()[0])
     incremental.merge_customer_history(table, newest)
-    assert same(table.rows().select(*full.columns), full)
+    assert same(incremental.stored_customer_history(table), full)
+
+
+def test_history_of_one_load_time_in_parts(spark, small, scratch):
+    template = DataSet(spark, small).customer_rows.limit(1)
+    row = lambda name, day: template.withColumns(
+        {"customer_id": F.lit("C1"), "name": F.lit(name), "load_timestamp": F.lit(dt.datetime(2024, 1, day))}
+    )
+    whole = row("B", 1).unionByName(row("A", 2)).unionByName(row("B", 2))
+    for number, parts in enumerate([(row("B", 2), row("A", 2)), (row("A", 2), row("B", 2)), (row("B", 2), row("A", 2), row("B", 2))]):
+        table = incremental.BucketedTable(spark, f"{scratch}/{number}", "customer_id")
+        incremental.create_customer_history(table, row("B", 1))
+        for part in parts:
+            incremental.merge_customer_history(table, part)
+        found = incremental.stored_customer_history(table)
+        assert found.count() == 3 and same(found, incremental.build_customer_history(whole))
+
+
+def test_a_write_that_stops_changes_nothing_and_leaves_other_parts_alone(spark, scratch):
+    rows = lambda *pairs: spark.createDataFrame(pairs, f"value int, {PART} string")
+    seen = lambda table: sorted((r.value, r[PART]) for r in table.read().collect())
+    files = lambda table, part: {r.file for r in table.read([part]).select(F.input_file_name().alias("file")).collect()}
+    table = PartedTable(spark, scratch)
+    assert table.read() is None
+    table.replace(rows((1, "a"), (2, "b")))
+    untouched = files(table, "b")
+    # As a stop leaves it: the parts are written, the list is not.
+    rows((9, "a")).write.partitionBy(PART).parquet(f"{scratch}/data/write=2")
+    assert seen(table) == [(1, "a"), (2, "b")]
+    table.replace(rows((3, "a"), (4, "c")), ["a", "c"])
+    assert seen(table) == [(2, "b"), (3, "a"), (4, "c")] and files(table, "b") == untouched
+    table.replace(rows(), ["a", "b"])
+    assert seen(table) == [(4, "c")] and table.read(["a"]).collect() == []
+
+
+def test_equal_rows_without_a_key_from_two_stream_batches_all_count(spark, calls, scratch):
+    row = calls[0].where("call_id is null").limit(1)
+    store = DailyAggregateStore(spark, scratch)
+    for batch in ("1", "2", "2"):
+        store.refresh_days(store.apply("call_center", row, batch))
+    assert store.daily().first().total_complaints == 2
 
 
 def test_checks_of_hand_worked_rows(spark):
