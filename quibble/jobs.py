@@ -62,6 +62,10 @@ class Layers:
     def dim_agents(self) -> DataFrame:
         return gold.dim_agents(self.agents())
 
+    def complaints(self) -> DataFrame:
+        """The fact without attributes of customers and agents."""
+        return gold.measured_complaints(self.calls(), self.social(), self.web())
+
     def fact(self) -> DataFrame:
         return gold.fct_all_complaints(
             self.calls(),
@@ -140,7 +144,7 @@ def fct_all_complaints(spark: SparkSession, folder: str) -> DataFrame:
 
 def agg_daily_complaints(spark: SparkSession, folder: str) -> DataFrame:
     """Daily complaint metrics per channel."""
-    return gold.agg_daily_complaints(Layers(spark, folder).fact())
+    return gold.agg_daily_complaints(Layers(spark, folder).complaints())
 
 
 def agg_agent_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,15 +176,15 @@ def segment_population(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_resolution_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.category_resolution_summary(Layers(spark, folder).fact())
+    return reports.category_resolution_summary(Layers(spark, folder).complaints())
 
 
 def monthly_channel_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_channel_trend(Layers(spark, folder).fact())
+    return reports.monthly_channel_trend(Layers(spark, folder).complaints())
 
 
 def hourly_request_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.hourly_request_profile(Layers(spark, folder).fact())
+    return reports.hourly_request_profile(Layers(spark, folder).complaints())
 
 
 def agent_state_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +192,7 @@ def agent_state_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sla_breach_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sla_breach_daily(Layers(spark, folder).fact())
+    return reports.sla_breach_daily(Layers(spark, folder).complaints())
 
 
 def unknown_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,15 +207,15 @@ def unknown_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_complaint_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customer_complaint_summary(Layers(spark, folder).fact())
+    return reports.customer_complaint_summary(Layers(spark, folder).complaints())
 
 
 def customer_complaint_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customer_complaint_gaps(Layers(spark, folder).fact())
+    return reports.customer_complaint_gaps(Layers(spark, folder).complaints())
 
 
 def agent_daily_workload(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.agent_daily_workload(Layers(spark, folder).fact())
+    return reports.agent_daily_workload(Layers(spark, folder).complaints())
 
 
 def top_agents_per_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,37 +223,47 @@ def top_agents_per_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_categories_per_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_categories_per_channel(Layers(spark, folder).fact())
+    return reports.top_categories_per_channel(Layers(spark, folder).complaints())
 
 
 def rolling_7day_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rolling_7day_volume(Layers(spark, folder).fact())
+    return reports.rolling_7day_volume(Layers(spark, folder).complaints())
 
 
 def daily_open_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_open_backlog(Layers(spark, folder).fact())
+    return reports.daily_open_backlog(Layers(spark, folder).complaints())
 
 
 def resolution_hours_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.resolution_hours_distribution(Layers(spark, folder).fact())
+    return reports.resolution_hours_distribution(Layers(spark, folder).complaints())
 
 
 def first_contact_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.first_contact_channel(Layers(spark, folder).fact())
+    return reports.first_contact_channel(Layers(spark, folder).complaints())
 
 
 def cross_channel_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cross_channel_customers(Layers(spark, folder).fact())
+    return reports.cross_channel_customers(Layers(spark, folder).complaints())
 
 
 def repeat_contact_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Resolved complaints per channel followed by another complaint of the
     same customer within seven days."""
-    return reports.repeat_contact_rate(Layers(spark, folder).fact())
+    return reports.repeat_contact_rate(Layers(spark, folder).complaints())
 
 
 def status_vs_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.status_vs_resolution(Layers(spark, folder).fact())
+    return reports.status_vs_resolution(Layers(spark, folder).complaints())
+
+
+def complaint_cases(spark: SparkSession, folder: str, gap_days: int = 7) -> DataFrame:
+    """Repeated complaints about the same matter joined into cases."""
+    return reports.complaint_cases(Layers(spark, folder).complaints(), gap_days)
+
+
+def agent_workload_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day's complaints handled by the busiest 1 % of agents."""
+    return reports.agent_workload_skew(Layers(spark, folder).complaints())
 
 
 def email_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,6 +335,17 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reconcile_landing_to_gold(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """What became of every landed complaint row.  Keys on which the fact and the
+    landings disagree are written to ``<root>/unreconciled``."""
+    layers = Layers(spark, folder)
+    data = layers.data
+    landings = {"call_center": data.call_log_rows, "social_media": data.social_posts, "website": data.web_form_rows}
+    root = root or new_run_dir(spark, "reconciliation")
+    audit.unreconciled_keys(landings, layers.fact()).write.mode("overwrite").parquet(f"{root}/unreconciled")
+    return audit.reconcile_landings(landings)
+
+
 def duplicate_landing_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys landed more than once per source."""
     data = DataSet(prepare(spark), folder)

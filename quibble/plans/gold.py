@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quibble.functions import day_start, hours_crossed, title_case
@@ -130,6 +130,21 @@ def conformed_complaints(calls: DataFrame, social: DataFrame, web: DataFrame) ->
     return call_rows.unionByName(social_rows).unionByName(web_rows)
 
 
+def _measures() -> list[Column]:
+    """What the fact derives from a complaint alone."""
+    return [
+        F.col("resolution_date").isNotNull().alias("resolved_flag"),
+        hours_crossed(F.col("request_date"), F.col("resolution_date")).alias("resolution_hours"),
+        day_start(F.col("request_date")).alias("request_day"),
+    ]
+
+
+def measured_complaints(calls: DataFrame, social: DataFrame, web: DataFrame) -> DataFrame:
+    """The rows of the complaint fact without attributes of customers and
+    agents, for reports that need no dimension."""
+    return conformed_complaints(calls, social, web).select("*", *_measures())
+
+
 def fct_all_complaints(
     calls: DataFrame,
     social: DataFrame,
@@ -169,9 +184,7 @@ def fct_all_complaints(
     )
     return joined.select(
         *FACT_COLUMNS[:18],
-        F.col("resolution_date").isNotNull().alias("resolved_flag"),
-        hours_crossed(F.col("request_date"), F.col("resolution_date")).alias("resolution_hours"),
-        day_start(F.col("request_date")).alias("request_day"),
+        *_measures(),
     )
 
 

@@ -293,25 +293,25 @@ def daily_open_backlog(
     """Complaints still open at the end of each day, per channel.
 
     Each complaint contributes +1 on the day it was requested and -1 on the
-    day it was resolved (only when that is a later day); the per-day deltas
-    are aggregated first and then accumulated per channel over the calendar,
-    so the window only sees one row per channel and day."""
+    day it was resolved (only when that is a later day), both from one pass.  A
+    channel's changes are at most one a day, so they fit in one row, from which
+    its calendar is filled."""
     start, end = F.lit(first_day), F.lit(last_day)
     rows = fact.where(F.col("request_date").isNotNull()).select(
         "channel", F.to_date("request_date").alias("opened"), F.to_date("resolution_date").alias("closed")
     )
-    ever_open = F.col("closed").isNull() | (F.col("closed") > F.col("opened"))
-    opens = rows.where(ever_open & (F.col("opened") <= end)).select(
-        "channel", F.greatest(F.col("opened"), start).alias("day"), F.lit(1).alias("delta")
-    )
-    closes = rows.where(
-        F.col("closed").isNotNull() & (F.col("closed") > F.col("opened")) & (F.col("opened") <= end)
-        & (F.col("closed") <= end)
-    ).select("channel", F.greatest(F.col("closed"), start).alias("day"), F.lit(-1).alias("delta"))
-    deltas = opens.unionByName(closes).groupBy("channel", "day").agg(F.sum("delta").alias("delta"))
-    channels = rows.select("channel").distinct()
-    grid = channels.select("channel", F.explode(F.sequence(start, end)).alias("day"))
-    filled = grid.join(deltas, ["channel", "day"], "left").fillna(0, ["delta"])
+    later = F.coalesce(F.col("closed") > F.col("opened"), F.lit(False))
+    opens = F.when((F.col("closed").isNull() | later) & (F.col("opened") <= end), 1).otherwise(0)
+    closes = F.when(later & (F.col("closed") <= end), -1).otherwise(0)
+    changes = F.array(
+        F.struct(F.greatest(F.least("opened", end), start).alias("day"), opens.alias("delta")),
+        F.struct(F.greatest(F.least(F.coalesce("closed", end), end), start).alias("day"), closes.alias("delta")),
+    )
+    deltas = rows.select("channel", F.inline(changes)).groupBy("channel", "day").agg(F.sum("delta").alias("delta"))
+    by_day = deltas.groupBy("channel").agg(F.map_from_entries(F.collect_list(F.struct("day", "delta"))).alias("deltas"))
+    filled = by_day.select("channel", "deltas", F.explode(F.sequence(start, end)).alias("day")).select(
+        "channel", "day", F.coalesce(F.try_element_at("deltas", F.col("day")), F.lit(0)).alias("delta")
+    )
     running = Window.partitionBy("channel").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select("channel", "day", F.sum("delta").over(running).cast("bigint").alias("open_complaints"))
 
@@ -411,3 +411,74 @@ def repeat_contact_rate(fact: DataFrame, days: int = REPEAT_WINDOW_DAYS) -> Data
         F.count(F.lit(1)).alias("resolved"),
         F.count_if(repeated).cast("bigint").alias("repeated"),
     ).withColumn("repeat_share", F.col("repeated") / F.col("resolved"))
+
+
+def complaint_cases(complaints: DataFrame, gap_days: int = 7) -> DataFrame:
+    """Repeated complaints of a customer about one category, on any channel,
+    joined into cases.  A case goes on while at most ``gap_days`` times 24 hours
+    (one day at least) lie between one complaint and the next.
+
+    Complaints of one day are always in one case, so days are added up first.
+    The window then sees a row for each day on which a customer complained, and
+    no task holds all complaints of a busy one."""
+    if gap_days < 1:
+        raise ValueError("gap_days must be 1 or more")
+    owner = ["customer_id", "category"]
+    days = (
+        complaints.where(F.col("customer_id").isNotNull() & F.col("request_date").isNotNull())
+        .withColumn("category", F.lower(F.regexp_replace("complaint_category", r"(?U)^\s+|\s+$", "")))
+        .groupBy(*owner, F.to_date("request_date").alias("day"))
+        .agg(
+            F.min("request_date").alias("first_request"),
+            F.max("request_date").alias("last_request"),
+            F.count(F.lit(1)).alias("complaints"),
+            F.collect_set("channel").alias("channels"),
+            F.count_if(~F.col("resolved_flag")).alias("unresolved"),
+        )
+    )
+    order = Window.partitionBy(*owner).orderBy("day")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("last_request").over(order), F.col("first_request"))
+    starts = F.coalesce(gap > gap_days * 86_400_000_000, F.lit(True)).cast("int")
+    return (
+        days.withColumn("starts", starts)
+        .withColumn("case_no", F.sum("starts").over(order).cast("bigint"))
+        .groupBy(*owner, "case_no")
+        .agg(
+            F.min("first_request").alias("first_request"),
+            F.max("last_request").alias("last_request"),
+            F.sum("complaints").alias("complaints"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("channels")))).cast("bigint").alias("channels"),
+            F.sum("unresolved").cast("bigint").alias("unresolved"),
+        )
+    )
+
+
+def agent_workload_skew(complaints: DataFrame) -> DataFrame:
+    """Per request day, the share of complaints that the busiest 1 % of agents
+    (rounded up) handled.
+
+    Agents are counted by their number of complaints, and the busiest are read
+    off that histogram.  It has few rows a day, so no day's agents are sorted,
+    and agents with equal numbers need no order."""
+    agents = (
+        complaints.where(F.col("agent_id").isNotNull() & F.col("request_day").isNotNull())
+        .groupBy("request_day", "agent_id")
+        .agg(F.count(F.lit(1)).alias("handled"))
+    )
+    histogram = agents.groupBy("request_day", "handled").agg(F.count(F.lit(1)).alias("alike"))
+    day = Window.partitionBy("request_day")
+    busier = day.orderBy(F.col("handled").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = histogram.withColumns(
+        {"agents": F.sum("alike").over(day), "before": F.coalesce(F.sum("alike").over(busier), F.lit(0))}
+    ).withColumn("busiest", F.expr("(agents + 99) div 100"))
+    counted = F.greatest(F.least(F.col("alike"), F.col("busiest") - F.col("before")), F.lit(0))
+    return (
+        ranked.groupBy("request_day")
+        .agg(
+            F.sum(F.col("handled") * F.col("alike")).alias("complaints"),
+            F.max("agents").alias("agents"),
+            F.max("busiest").alias("busiest_agents"),
+            F.sum(F.col("handled") * counted).alias("busiest_complaints"),
+        )
+        .withColumn("busiest_share", F.col("busiest_complaints") / F.col("complaints"))
+    )
