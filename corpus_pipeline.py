@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quibble.llm.chunked_bpe import decode_tokens, encode_texts
+from quibble.llm.chunked_bpe import encode_texts
 from quibble.llm.hashing import prepare_texts
 from quibble.llm.jobs import surrogate_key, tokenizer_path
 from quibble.llm.language_mix import identify_languages, learn_languages
@@ -65,13 +65,13 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Tokens of each document, and whether they decode to its text."""
     prepare_texts(spark)
     path = tokenizer_path("byte_bpe_50k.json")
-    return decode_tokens(encode_texts(docs, path), path).select(
+    return encode_texts(docs, path, exact_col="exact").select(
         "doc_id",
         "lang",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        F.col("decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("exact"),
+        "exact",
     )
 
 

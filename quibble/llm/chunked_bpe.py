@@ -235,15 +235,19 @@ def _encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
-    """``docs`` with the column ``ids_col``: the tokens of each whole text.
+def encode_texts(
+    docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "token_ids", exact_col: str | None = None
+) -> DataFrame:
+    """``docs`` with the column ``ids_col``: the tokens of each whole text, and
+    on request ``exact_col``: whether they decode to that text.
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file with a byte-level
     BPE vocabulary, on every machine.  No special tokens are added; their
     strings inside a text become those tokens.  A NULL text counts as empty
-    and gives an empty array.  All rows and other columns are kept; a column
-    that is already named ``ids_col`` is replaced."""
-    kept = docs.drop(ids_col)
+    and gives an empty array.  All rows and other columns are kept; columns that
+    are already named like the new ones are replaced."""
+    added = {ids_col: "array<int>"} | ({exact_col: "boolean"} if exact_col else {})
+    kept = docs.drop(*added)
     position = kept.columns.index(text_col)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,11 +256,16 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_co
             for first, end, data, bounds in text_slices(batch.column(position)):
                 ids = encoder.encode_slice(data, bounds)
                 limits = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-                column = pa.ListArray.from_arrays(limits, pa.array(np.concatenate(ids)))
+                columns = [pa.ListArray.from_arrays(limits, pa.array(np.concatenate(ids)))]
+                if exact_col:
+                    decode = encoder.vocabulary.decode
+                    whole = data.tobytes()
+                    columns.append(pa.array([decode(x) == whole[a:b] for x, a, b in zip(ids, bounds[:-1], bounds[1:])]))
                 part = batch.slice(first, end - first)
-                yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, ids_col])
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *added])
 
-    return kept.mapInArrow(encoded, kept.select("*", F.lit(None).cast("array<int>").alias(ids_col)).schema)
+    new = [F.lit(None).cast(kind).alias(name) for name, kind in added.items()]
+    return kept.mapInArrow(encoded, kept.select("*", *new).schema)
 
 
 def decode_tokens(docs: DataFrame, tokenizer: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:

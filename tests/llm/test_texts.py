@@ -36,6 +36,7 @@ def test_tokens_equal_the_library(spark, odd_texts):
     for k, text in enumerate(odd_texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert got[k].token_ids == ids and got[k].decoded == library.decode(ids, skip_special_tokens=False)
+    assert encode_texts(docs, path, exact_col="decoded").where("not decoded").isEmpty()
     words = tokenizer_path("word_bpe_49k.json")
     library = Tokenizer.from_file(words)
     for row in count_tokens(docs, words).collect():
