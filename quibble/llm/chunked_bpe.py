@@ -39,6 +39,7 @@ WINDOW = 32  # bytes that decide on a cut; a power of two
 CHUNK_BITS = 11  # chunks have 2 to this power bytes on average
 REMEMBERED_BYTES = 8 << 20  # of chunks whose tokens are kept
 REMEMBERED_WORDS = 200_000
+SLICE = 1 << 20  # bytes of text that are encoded at once
 
 # The split pattern of byte-level BPE vocabularies of this kind.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -253,7 +254,7 @@ def encode_texts(
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for batch in batches:
-            for first, end, data, bounds in text_slices(batch.column(position)):
+            for first, end, data, bounds in text_slices(batch.column(position), SLICE):
                 ids = encoder.encode_slice(data, bounds)
                 limits = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
                 columns = [pa.ListArray.from_arrays(limits, pa.array(np.concatenate(ids)))]
