@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from quibble.llm.embedding_index import near_embeddings
+from quibble.llm.embedding_index import near_embeddings, nearest_first
 from quibble.llm.near_copies import forest, near_copies, sketches
 from quibble.llm.quotes import link_quotes
 
@@ -91,6 +91,27 @@ def test_near_embeddings_match_brute_force(spark):
     assert near_embeddings(table.limit(0)).collect() == []
 
 
+def test_many_cells_find_links_along_few_directions(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(3000, 4)) @ rng.normal(size=(4, 24)) + rng.normal(scale=0.01, size=(3000, 24))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in near_embeddings(table, limit=0.99, cell_vectors=15).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.99
+    found = np.array([got[k].n_links for k in range(len(vectors))])
+    assert (found <= linked.sum(axis=1) - 1).all() and found.sum() >= 0.99 * (linked.sum() - len(vectors))
+    root = forest(linked)
+    assert np.mean([got[k].component_id == root[k] for k in range(len(vectors))]) >= 0.99
+
+
+def test_cells_come_nearest_first():
+    rng = np.random.default_rng(6)
+    first, second = (np.sort(rng.integers(0, 9, n)).astype(float) for n in (7, 5))
+    every = sorted(a + b for a in first for b in second)
+    got = list(nearest_first(first.tolist(), second.tolist(), 10.0))
+    assert [first[i] + second[j] for i, j in got] == [x for x in every if x <= 10] and len(set(got)) == len(got)
+
+
 def test_quotes_rebuild_conversations(spark):
     # Messages made up for this test.
     messages = [
