@@ -12,8 +12,12 @@ around the core, and headings and content beside it.
 
 Parts that say what they are (scripts, forms, menus, footers, adverts,
 comments and the like, by tag, role, class or id) are left out before.  Names
-also tell how a page is laid out ("has-sidebar"), so an element is never left
-out by name when it holds an article or most of the page's content.
+also tell how a page is laid out ("has-sidebar"), and some frameworks put the
+whole page into one form, so an element is never left out by name, nor a form,
+when it holds an article or most of the page's content.  Ids are often made from
+a heading's text ("related-work"): on headings and inside articles they don't
+count, and a class does only when all of its words speak of such a part.  The
+name of an inline element counts when nothing else stands in its block.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ _MARKUP = re.compile(
     r"|<[a-z/!?][^<>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,54 +57,73 @@ CLOSES = {
         "p",
     ),
 }
-LEFT_OUT_TAGS = frozenset("head nav footer aside form button select dialog menu object canvas audio video".split())
+LEFT_OUT_TAGS = frozenset("head nav footer aside label legend button select dialog menu object canvas audio video".split())
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted promotion related replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Words that say nothing of their own in the name of such a part.
+NEUTRAL_NAMES = frozenset(
+    "area bar block body box button buttons container content form group header heading icons inner item items link "
+    "links list panel post posts section slot stories text thread title unit wrap wrapper".split()
+)
+LISTS = frozenset("ul ol dl table".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？、]")
 ARTICLE_TAGS = ("article", "main")
 ARTICLE_SHARE = 0.9
 # On pages without article and main elements, content that more blocks than this
-# separate from the article is no part of it.
+# separate from the article is no part of it.  A list or table counts as one block,
+# unless all its items are links.
 FARTHEST = 3
 _HEADING = re.compile(r"(?:^|/)h[1-6](?:/|$)")
 
 
 class Block(NamedTuple):
     """A run of text between block tags: its tag path, the numbers of the
-    elements around it, outermost first, and the text."""
+    elements around it, outermost first, the text, and whether it is all links."""
 
     path: str
     elements: tuple[int, ...]
     text: str
+    linked: bool
 
 
 def _left_out(tag: str, around: list[tuple[str, int, bool]]) -> bool:
     return tag in LEFT_OUT_TAGS or tag == "header" and not any(x[0] in ARTICLE_TAGS for x in around)
 
 
-def _named_as_left_out(attributes: str) -> bool:
-    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)) if attributes else ""
-    return any(word.lower() in LEFT_OUT_NAMES for word in _NAME.findall(names))
+def _named_as_left_out(attributes: str, in_article: bool) -> bool:
+    if not attributes:
+        return False
+    for kind, *values in _NAMED.findall(attributes):
+        if in_article and kind.lower() == "id":
+            continue
+        for name in "".join(values).split():
+            words = {word.lower() for word in _NAME.findall(name)}
+            if words & LEFT_OUT_NAMES and (not in_article or words <= LEFT_OUT_NAMES | NEUTRAL_NAMES):
+                return True
+    return False
 
 
 def text_blocks(html: str) -> list[Block]:
     """The text blocks of a page, without parts that say they are no content."""
     blocks: list[Block] = []
     named: set[int] = set()  # elements to leave out by name
+    asides: set[int] = set()  # inline elements with such a name
     stack: list[tuple[str, int, bool]] = []  # tag, number, left out
-    pending: list[str] = []
+    pending: list[tuple[str, bool, bool]] = []  # text, in a link, in a named inline element
     place: tuple[str, tuple[int, ...]] = "", ()
 
     def flush() -> None:
         if not pending:
             return
-        text = " ".join(unescape("".join(pending)).split())
-        if text:
-            blocks.append(Block(*place, text))
+        text = " ".join(unescape("".join(x[0] for x in pending)).split())
+        words = [x for x in pending if x[0].strip()]
+        if text and not all(x[2] for x in words):
+            blocks.append(Block(*place, text, all(x[1] for x in words)))
         pending.clear()
 
     def close(tag: str) -> None:
@@ -115,7 +138,8 @@ def text_blocks(html: str) -> list[Block]:
         if not pending:
             outer = [x for x in stack if x[0] not in INLINE]
             place = "/".join(x[0] for x in outer), tuple(x[1] for x in outer)
-        pending.append(text)
+        linked = any(x[0] == "a" for x in stack)
+        pending.append((text, linked, bool(asides) and any(x[1] in asides for x in stack)))
 
     at = 0
     for number, found in enumerate(_MARKUP.finditer(html)):
@@ -139,11 +163,13 @@ def text_blocks(html: str) -> list[Block]:
         if tag not in VOID and not found["attributes"].endswith("/"):
             hidden = bool(stack) and stack[-1][2] or _left_out(tag, stack)
             if not hidden and tag not in ("html", "body"):
-                by_name = _named_as_left_out(found["attributes"])
+                careful = tag in HEADINGS or any(x[0] in ARTICLE_TAGS for x in stack)
+                by_name = tag == "form" or _named_as_left_out(found["attributes"], careful)
                 if tag == "main" or tag == "article" and not by_name:
                     named.difference_update(x[1] for x in stack)
                 elif by_name and tag in INLINE:
-                    hidden = True
+                    if not any(x[0] in ("pre", "code") for x in stack):
+                        asides.add(number)
                 elif by_name and tag != "article":
                     named.add(number)
             stack.append((tag, number, hidden))
@@ -244,22 +270,34 @@ def _whole_article(blocks: list[Block], content: set[Block], core: int) -> list[
     # Nothing says where the article ends: it takes in the elements around it
     # that add little, then goes on as long as content follows.
     first, last = ends(core)
+    step = _steps(blocks)
     for tag, element in reversed(outer):
         start, end = ends(element)
-        if tag in ("html", "body") or first - start > FARTHEST or end - last > FARTHEST:
+        if tag in ("html", "body") or step[first] - step[start] > FARTHEST or step[end] - step[last] > FARTHEST:
             break
         first, last = start, end
     for k in range(first - 1, -1, -1):
-        if first - k > FARTHEST + 1:
+        if step[first] - step[k] > FARTHEST + 1:
             break
         first = k if wanted[k] else first
     for k in range(last + 1, len(blocks)):
-        if k - last > FARTHEST + 1:
+        if step[k] - step[last] > FARTHEST + 1:
             break
         last = k if blocks[k] in content else last
     return blocks[first : last + 1]
 
 
+def _steps(blocks: list[Block]) -> list[int]:
+    """A number for each block that grows by one from block to block, but stays
+    within a list or table that holds more than links."""
+    lists = [next((e for tag, e in zip(b.path.split("/"), b.elements) if tag in LISTS), None) for b in blocks]
+    texts = {e for e, b in zip(lists, blocks) if not b.linked}
+    steps = [0]
+    for before, here in zip(lists, lists[1:]):
+        steps.append(steps[-1] + (here is None or here != before or here not in texts))
+    return steps
+
+
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """``pages`` with ``html_col`` replaced by ``text_col``, the main text.
 

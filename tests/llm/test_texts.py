@@ -190,6 +190,48 @@ def test_heading_and_lead_beside_a_long_body_stay(tag):
     assert got == ["Title", "A lead, in short.", *body, note]
 
 
+STORY = ["The first part of the story, which is long enough, ends here.", "The second part, as long as the first, ends here."]
+
+
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<h2 id="search">Search</h2>', "Search"),
+        ('<section id="related-work"><p>Others did it, too.</p></section>', "Others did it, too."),
+        ('<pre><span class="hljs-comment"># set x</span></pre>', "# set x"),
+        ('<p>Ask the <a class="search-link">index</a> for it.</p>', "Ask the index for it."),
+        ('<div class="share-buttons"><a>Share</a></div>', None),
+        ('<section class="related-posts"><p>Read this next, please.</p></section>', None),
+        ('<p><a class="share-link">Share</a></p>', None),
+        ('<form><label>Your mail</label><p>Get our news, every day.</p></form>', None),
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_names_inside_an_article(tag, part, text):
+    # A page made up for this test.
+    page = f"<body><nav>Home</nav><{tag}><h1>Title</h1><p>{STORY[0]}</p>{part}<p>{STORY[1]}</p></{tag}></body>"
+    assert main_text(page).split("\n") == ["Title", STORY[0], *([text] if text else []), STORY[1]]
+
+
+def test_page_inside_one_form():
+    # A page made up for this test.
+    story = f"<h1>Title</h1><p>{STORY[0]}</p><p>{STORY[1]}</p>"
+    for inner in (f"<article>{story}</article>", f"<div>{story}</div>"):
+        page = f'<body><form id="page"><ul><li><a>Home</a></li></ul>{inner}<label>Search</label></form></body>'
+        assert main_text(page).split("\n")[-3:] == ["Title", *STORY]
+
+
+def test_text_after_a_list_stays():
+    # A page made up for this test.
+    items = [f"Point {k}" for k in range(9)]
+    listed = "".join(f"<li>{x}</li>" for x in items)
+    links = "".join(f"<li><a>Link {k}</a></li>" for k in range(9))
+    page = f"""<body><ul>{links}</ul><div><div><p>{STORY[0] * 9}</p><p>{STORY[1] * 9}</p></div><ul>{listed}</ul>
+    <p>{STORY[1]}</p></div><ul>{links}</ul></body>"""
+    assert main_text(page).split("\n") == [STORY[0] * 9, STORY[1] * 9, *items, STORY[1]]
+
+
 def test_overlaps_of_short_copies_and_short_items(spark):
     item = [f"w{k}" for k in range(40)]
     other = [f"v{k}" for k in range(60)]
