@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same kind.
 
-Emails, phone numbers, card and identity numbers, IP addresses, secret keys and
-names after a title are found by pattern.  Each different value gets one
+Emails, phone numbers, card, account and identity numbers, IP addresses, secret
+keys and names after a title are found by pattern.  Once a text has named somebody
+in this way, its other mentions of the given or family name are replaced as well.  Each different value gets one
 surrogate for the whole corpus, made from a keyed hash, so mentions of one
 person stay together and can't be traced back without the key.  A surrogate
 keeps the kind and the format: digits stand where digits stood, a given name
@@ -24,6 +25,10 @@ from quibble.operators.staging import Staging
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"
 MALE_TITLES = "Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|Κύριος"
+# These don't tell the gender; the given name's ending does.
+OTHER_TITLES = "Dr|Prof|Doctor|Professor|Доктор"
+_TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? "
+_PARTICLE = "(?:von|vom|van|der|den|ten|zu|de|del|della|di|da|dos|la|le|bin|al) "
 
 # National numbers in groups.  Dates, and counts in groups of three, have other forms.
 _NATIONAL = "|".join(
@@ -36,21 +41,24 @@ _NATIONAL = "|".join(
         r"\d{3}(?:[ -]\d\d){3}",
     )
 )
-_NAME = r"\p{Lu}[\p{L}'’-]+"
+_NAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{L}{2}))+"  # without the ending of "Smith's"
+_HEX = "[0-9A-Fa-f]{1,4}"
 PATTERNS = (
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
+    rf"(?<![\p{{L}}\d:])(?=[A-Fa-f]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|[0-9A-Fa-f]{{3,4}}(?::{_HEX}){{0,6}}::(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![\p{{L}}\d:])",
+    r"(?<![\p{L}\d])[A-Z]{2}\d\d(?=(?:[ A-Z]{0,8}\d){9})(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])",
     r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     r"(?<![\p{L}\d])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     r"(?<![\p{L}\d])\d{3}-\d{2}-\d{4}(?![\p{L}\d])",
     rf"(?<![\p{{L}}\d+])(?<!\d[.,/:-])(?:{_NATIONAL})(?![\p{{L}}\d]|[.,/:-]\d)",
     r"(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?![\p{L}\d])",
     r"(?<![\p{L}\d])(?=[A-Fa-f]*\d)[0-9A-Fa-f]{24,}(?![\p{L}\d])",
-    rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {_NAME}(?: {_NAME})?",
+    rf"(?<!\p{{L}})(?:{_TITLE})+(?:{_PARTICLE}){{0,3}}{_NAME}(?: (?:{_PARTICLE}){{0,3}}{_NAME})?",
 )
 PATTERN = "|".join(PATTERNS)
 # Cheap to look for, and part of every match.
-HINT = rf"\d|@|(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}"
+HINT = rf"\d|@|{_TITLE}(?:\p{{Lu}}|{_PARTICLE})"
 
 GIVEN_NAMES = {
     ("latin", "f"): "Anna Clara Elena Ida Julia Laura Maria Nora Paula Rosa Sofia Vera".split(),
@@ -86,18 +94,23 @@ def _parts(raw: Column) -> Column:
 
     digits = F.regexp_replace(raw, r"\D", "")
     none = F.lit("")
-    title = F.regexp_extract(raw, r"^\p{L}+\.? ", 0)
+    # Particles stay: those before the only name with the title, others between both names.
+    title = F.regexp_extract(raw, rf"^(?:{_TITLE})+(?:{_PARTICLE})*", 0)
     names = F.split(F.substr(raw, F.length(title) + 1), " ")
-    gender = F.when(title.rlike(rf"^(?:{FEMALE_TITLES})\b"), "f").otherwise("m")
     given, family = F.get(names, F.lit(0)), F.element_at(names, -1)
+    female = title.rlike(rf"(?<!\p{{L}})(?:{FEMALE_TITLES})(?!\p{{L}})")
+    male = title.rlike(rf"(?<!\p{{L}})(?:{MALE_TITLES})(?!\p{{L}})")
+    gender = F.when(female | (~male & given.rlike("(?:[aаяαάηή]|ie)$")), "f").otherwise("m")
+    between = F.concat(F.lit(" "), F.array_join(F.transform(F.slice(names, 2, F.size(names) - 2), lambda x: F.concat(x, F.lit(" "))), ""))
     of_family = lambda prefix: part(F.concat_ws("-", F.lit("family"), _script(family)), F.lower(family), family, prefix)
     of_given = part(F.concat_ws("-", F.lit("given"), _script(given), gender), F.lower(given), given, title)
     return (
         F.when(raw.contains("@"), F.array(part("email", F.lower(raw), raw, none)))
         .when(raw.rlike(r"^\d+(?:\.\d+){3}$"), F.array(part("ip", raw, raw, none)))
+        .when(raw.rlike("^[0-9A-Fa-f]+:"), F.array(part("ip6", F.lower(raw), raw, none)))
         .when(raw.rlike(r"^[0-9A-Fa-f]{24,}$"), F.array(part("key", F.lower(raw), raw, none)))
-        .when(raw.rlike(r"^[\d+(]"), F.array(part("number", digits, raw, none)))
-        .when(F.size(names) > 1, F.array(of_given, of_family(F.lit(" "))))
+        .when(raw.rlike(r"^(?:[\d+(]|[A-Z]{2}\d)"), F.array(part("number", digits, raw, none)))
+        .when(F.size(names) > 1, F.array(of_given, of_family(between)))
         .otherwise(F.array(of_family(title)))
     )
 
@@ -120,6 +133,7 @@ def _surrogate(key: str) -> Column:
     surrogate = (
         F.when(kind == "email", F.concat(F.substring(letters, 1, 10), F.lit("."), F.substring(digits, 11, 2), F.lit("@example.org")))
         .when(kind == "ip", F.concat_ws(".", *[byte(k) % 254 + 1 for k in range(4)]))
+        .when(kind == "ip6", F.concat_ws(":", F.concat(F.lit("fd"), F.substring(digest, 1, 2)), *[F.substring(digest, 4 * k, 4) for k in range(1, 8)]))
         .when(kind == "key", F.substr(F.repeat(digest, F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.length(value)))
         .when(kind == "number", F.concat(F.substring(value, 1, 1), F.substr(digits, F.lit(2), F.length(value) - 1)))
     )
@@ -215,14 +229,29 @@ def _written_like(shape: Column, surrogate: Column) -> Column:
     return F.when(F.col("kind") == "number", number).when(capitals, F.upper(surrogate)).otherwise(surrogate)
 
 
+def _mentions(gap: Column, names: Column) -> Column:
+    """The text with surrogates for all names that the map ``names`` holds."""
+
+    def mention(before: Column, name: Column) -> Column:
+        surrogate = F.try_element_at(names, F.lower(name))
+        capitals = (name == F.upper(name)) & (F.length(name) > 1)
+        styled = F.when(capitals, F.upper(surrogate)).otherwise(surrogate)
+        return F.concat(before, F.coalesce(styled, name, F.lit("")))
+
+    words = F.regexp_extract_all(gap, F.lit(_NAME), F.lit(0))
+    return F.array_join(F.zip_with(F.split(gap, _NAME, -1), words, mention), "")
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text_col``; all rows and columns are kept.
 
     ``key`` is the secret that surrogates depend on; the same key gives the
-    same surrogates for the same corpus.  Texts without personal data, empty
+    same surrogates for the same corpus.  A name found after a title is replaced
+    wherever the same text has it with a capital letter, so an ordinary word that is
+    spelled like it ("Brown") goes as well.  Texts without personal data, empty
     and NULL texts stay as they are."""
     staging = Staging(docs.sparkSession, "personal-data")
-    text = F.col(f"`{text_col}`")
+    text = docs[f"`{text_col}`"]
     has_any = F.coalesce(text.rlike(HINT) & text.rlike(PATTERN), F.lit(False))
     text_key = F.md5(text)
     found = (
@@ -237,7 +266,15 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         .select("text_key", "at", "part", "of.*")
     )
     surrogates = assign_surrogates(parts.select("kind", "value").distinct(), key)
-    pieces = parts.join(surrogates, ["kind", "value"]).select(
+    known = staging.write(parts.join(surrogates, ["kind", "value"]))
+    names = (
+        known.where("kind like 'given-%' or kind like 'family-%'")
+        .groupBy("text_key", "value")
+        .agg(F.min("surrogate").alias("surrogate"))
+        .groupBy("text_key")
+        .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_names"))
+    )
+    pieces = known.select(
         "text_key", "at", "part", F.concat("prefix", _written_like(F.col("shape"), F.col("surrogate"))).alias("piece")
     )
     in_order = lambda *key: F.sort_array(F.collect_list(F.struct(*key)))
@@ -247,17 +284,23 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         .select("text_key", "at", F.array_join(F.col("pieces.piece"), "").alias("piece"))
         .groupBy("text_key")
         .agg(in_order("at", "piece").alias("pieces"))
-        .select("text_key", F.col("pieces.piece").alias("_pieces"))
+        .join(names, "text_key", "left")
+        .select(F.col("text_key").alias("_text_key"), F.col("pieces.piece").alias("_pieces"), "_names")
     )
     between = F.split(text, PATTERN, -1)
     rebuilt = F.array_join(
-        F.zip_with(between, F.col("_pieces"), lambda gap, piece: F.concat(gap, F.coalesce(piece, F.lit("")))), ""
+        F.zip_with(
+            between,
+            replaced["_pieces"],
+            lambda gap, piece: F.concat(
+                F.when(replaced["_names"].isNull(), gap).otherwise(_mentions(gap, replaced["_names"])),
+                F.coalesce(piece, F.lit("")),
+            ),
+        ),
+        "",
     )
-    changed = (
-        docs.where(has_any)
-        .withColumn("_text_key", text_key)
-        .join(replaced.withColumnRenamed("text_key", "_text_key"), "_text_key")
-        .withColumn(text_col, rebuilt)
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+    others = [docs[f"`{c}`"] for c in docs.columns]
+    changed = docs.where(has_any).join(replaced, text_key == replaced["_text_key"]).select(
+        *[rebuilt.alias(c) if c == text_col else column for c, column in zip(docs.columns, others)]
     )
     return docs.where(~has_any).union(changed)

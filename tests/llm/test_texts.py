@@ -91,6 +91,31 @@ def test_personal_data_gets_consistent_surrogates(spark):
     assert other[0] != got[0]
 
 
+def test_names_are_replaced_in_later_mentions(spark):
+    # Names, addresses and account numbers invented for this test.
+    texts = [
+        "Mr. John Smith called. Smith was angry, and John left. SMITH's car stayed; Smithson's did, too.",
+        "Dr. Anna Weber and Prof. Karl Braun met Frau von Weber and Frau Dr. Ida van der Berg.",
+        "Pay to DE89 3704 0044 0532 0130 00 or GB29NWBK60161331926819 from 2001:db8::8a2e:370:7334 or fe80::1.",
+        "Use std::dec at 10:30:45, see AB12 and Smith.",
+    ]
+    docs = spark.createDataFrame([(k, t, 1, 2) for k, t in enumerate(texts)], "doc_id long, text string, _text_key int, _names int")
+    result = replace_personal_data(docs, "secret")
+    got = [r.text for r in result.orderBy("doc_id").collect()]
+    assert result.columns == docs.columns and result.select("_text_key", "_names").distinct().count() == 1
+    words = got[0].replace(".", "").replace("'", " ").split()
+    given, family = words[1:3]
+    assert (given, family) != ("John", "Smith") and words[4] == family and words[8] == given
+    assert words[10] == family.upper() and "Smithson's did" in got[0]
+    words = got[1].replace(".", "").split()
+    assert not {"Anna", "Weber", "Karl", "Braun", "Ida", "Berg"} & set(words)
+    assert words[2] == words[10] and words[8:10] == ["Frau", "von"] and words[-3:-1] == ["van", "der"]
+    for secret in ("3704 0044", "60161331926819", "2001:db8", "fe80::1"):
+        assert secret not in got[2]
+    assert got[2].startswith("Pay to DE") and " or GB" in got[2] and "NWBK" in got[2]
+    assert got[3] == texts[3]
+
+
 @pytest.mark.parametrize("n_numbers", [6_000, 10_000])
 def test_surrogates_never_run_out(spark, n_numbers):
     # Names and numbers made up for this test.
