@@ -6,8 +6,9 @@ lines of one quote level are a passage.  The unquoted passages of all messages
 and their paragraphs, normalised and hashed, say where a text was first written,
 and the quoted ones are joined to them.  Where many wrote the same, what they
 quoted themselves tells them apart: it stands one level deeper in the reply.  A
-message answers the one whose text it quotes at the lowest level.  Messages that answers connect form a conversation, which is put
-in order of sending and kept without quotes.
+message answers the one whose text it quotes at the lowest level.  Messages that
+answers connect form a conversation, which is put in order of sending and kept
+without quotes and the lines that introduce them.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from quibble.operators.ranking import with_global_position
 from quibble.operators.staging import Staging
 
 _MARKS = r"^(?:\s{0,3}>)+"
-# The line above a quotation that names the writer, in a few languages.
 _PARAGRAPH_END = r"\n(?:--)?(?:\n(?:--)?)+"  # empty lines, or the mark above a signature
-_INTRODUCTION = r"^(?:On|Am|Le|El)\b.*(?:wrote|schrieb.*|écrit|escribió)\s*:\s*$"
+# One or two lines above a quotation name its writer, in a few languages.
+_INTRODUCES = r"^(?:On|Am|Le|El)\b"
+_GOES_ON = _INTRODUCES + r".*[^.!?:\s]\s*$"
+_WROTE = r"(?:\bwrote|\bschrieb\b.*|\bécrit|\bescribió)\s*:\s*$"
 
 
 def link_quotes(
@@ -84,9 +87,18 @@ def _passages(messages: DataFrame) -> DataFrame:
         .withColumn("marks", F.regexp_extract("raw", _MARKS, 0))
         .withColumn("level", F.length(F.regexp_replace("marks", r"[^>]", "")))
         .withColumn("words", F.trim(F.substr("raw", F.length("marks") + 1)))
-        .where(~((F.col("level") == 0) & F.col("raw").rlike(_INTRODUCTION)))
     )
     by_line = Window.partitionBy("id").orderBy("line")
+    below = lambda column, n=1: F.lead(column, n).over(by_line)
+    quotes_below = (below("level") > 0) | ((below("raw") == "") & (below("level", 2) > 0))
+    unquoted, introduces = F.col("level") == 0, F.col("raw").rlike(_INTRODUCES)
+    goes_on = unquoted & F.col("raw").rlike(_GOES_ON)
+    lines = (
+        lines.withColumn("wrote", unquoted & F.col("raw").rlike(_WROTE) & F.coalesce(quotes_below, F.lit(False)))
+        .withColumn("begun_above", F.coalesce(F.lag(goes_on).over(by_line), F.lit(False)))
+        .withColumn("ended_below", F.coalesce(below(F.col("wrote") & ~introduces), F.lit(False)))
+        .where(~(F.col("wrote") & (introduces | F.col("begun_above")) | goes_on & F.col("ended_below")))
+    )
     starts = F.coalesce(F.col("level") != F.lag("level").over(by_line), F.lit(True))
     text = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line", "words"))), lambda x: x["words"]), "\n")
     return (

@@ -158,3 +158,24 @@ def test_quoted_paragraphs_and_frequent_texts(spark):
         1: (1, None), 2: (1, 1), 3: (1, 1), 10: (10, None), 11: (10, 10), 20: (20, None), 21: (20, 20), 22: (20, 21),
         12: (10, 11), 30: (10, 11),
     }
+
+
+def test_only_lines_above_quotations_are_introductions(spark):
+    # Messages made up for this test.
+    messages = [
+        (1, "On Monday Ann wrote:\nnothing at all."),
+        (2, "Hello.\nOn Monday, 3 May, Ann Lee\n<ann@mail.example> wrote:\n\n> On Monday Ann wrote:\n> nothing at all.\nTrue."),
+        (3, "On time, as ever.\nShe wrote:\n> nothing at all."),
+        (4, "On time.\n> True.\nYes."),
+        (5, "What Ann wrote:\n> True."),
+    ]
+    table = spark.createDataFrame([(k, k, text) for k, text in messages], "message_id long, sent_at long, text string")
+    got = {r.message_id: (r.reply_to, r.text) for r in link_quotes(table).collect()}
+    assert got == {
+        1: (None, messages[0][1]),
+        2: (1, "Hello.\n\nTrue."),
+        3: (None, "On time, as ever.\nShe wrote:"),
+        4: (2, "On time.\nYes."),
+        5: (2, "What Ann wrote:"),
+    }
+    assert link_quotes(table.limit(0)).collect() == []
