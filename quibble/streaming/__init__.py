@@ -1,3 +1,2 @@
-"""Structured Streaming jobs: exactly-once file loading, first-landing
-dedupe with streaming state, and the continuously maintained daily
-aggregate."""
+"""Structured Streaming jobs: exactly-once file loading, dedupe by first landing,
+and the continuously maintained daily aggregate."""

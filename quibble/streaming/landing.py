@@ -6,25 +6,22 @@
   log, so a stopped stream restarted on the same checkpoint neither skips
   nor repeats a file.
 * :func:`pass_first_landing` lets each call through once, at its first
-  landing: a stateful operator keyed by call id remembers the calls already
-  emitted, so later re-landings and copies are dropped however late they
-  arrive.  Within one micro-batch, the earliest landing wins by the
-  tie rule (load time, source file, row number, then the other columns in
-  binary order, NULLs last).  Rows without a call id all pass.
+  landing: what it passed before tells which calls are known, so later
+  re-landings and copies are dropped however late they arrive.  Within one
+  micro-batch, the earliest landing wins by the tie rule (load time, source
+  file, row number, then the other columns in binary order, NULLs last).  Rows
+  without a call id all pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-CALL_ROW_ORDER = [
-    "load_timestamp",
+from quibble.operators.dedupe import earliest_per_key
+
+CALL_TIE_ORDER = [
     "source_file",
     "unnamed_0",
     "customer_id",
@@ -45,7 +42,7 @@ def read_landed_stream(spark: SparkSession, landing_dir: str, schema: T.StructTy
     return reader.parquet(landing_dir)
 
 
-def _run_until_caught_up(writer, target: str) -> None:
+def _run_until_caught_up(writer, target: str | None = None) -> None:
     query = writer.trigger(availableNow=True).start(target)
     query.awaitTermination()
     if query.exception() is not None:
@@ -68,22 +65,6 @@ def load_files_continuously(
     _run_until_caught_up(writer, table_dir)
 
 
-def _first_landing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    call_id = key[0]
-    if call_id is None:
-        yield rows.drop(columns=["_null_row"])
-        return
-    if state.exists:
-        return
-    ordered = rows.sort_values(CALL_ROW_ORDER, na_position="last", kind="stable")
-    state.update((True,))
-    yield ordered.head(1).drop(columns=["_null_row"])
-
-
 def pass_first_landing(
     spark: SparkSession,
     landing_dir: str,
@@ -92,19 +73,21 @@ def pass_first_landing(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
 ) -> None:
-    """Emit each call id once, at its first landing, into ``out_dir``."""
+    """Emit each call id once, at its first landing, into ``out_dir``.
+
+    Each micro-batch writes a folder of its own there, and a replayed one writes
+    its folder again."""
+
+    def pass_new_calls(batch: DataFrame, batch_id: int) -> None:
+        first = earliest_per_key(batch.where("call_id is not null"), ["call_id"], CALL_TIE_ORDER)
+        if batch_id > 0:
+            passed = batch.sparkSession.read.schema("call_id string, batch bigint").parquet(out_dir)
+            first = first.join(passed.where(F.col("batch") < batch_id), "call_id", "left_anti").select(*batch.columns)
+        new = first.unionByName(batch.where("call_id is null"))
+        new.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
     stream = read_landed_stream(spark, landing_dir, schema, files_per_batch)
-    # Rows without a call id are each their own group and keep no state.
-    keyed = stream.withColumn("_null_row", F.when(F.col("call_id").isNull(), F.expr("uuid()")))
-    out = keyed.groupBy("call_id", "_null_row").applyInPandasWithState(
-        _first_landing,
-        outputStructType=schema,
-        stateStructType="emitted boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
-    _run_until_caught_up(writer, out_dir)
+    _run_until_caught_up(stream.writeStream.foreachBatch(pass_new_calls).option("checkpointLocation", checkpoint_dir))
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:

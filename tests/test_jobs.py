@@ -2,6 +2,7 @@
 repeated rows and repeated keys)."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,6 +134,37 @@ def test_streams_match_batch(spark, small, scratch):
     assert_same(spark.read.parquet(f"{scratch}/first").select(*rows.columns), expected)
 
 
+def test_first_landings_pass_without_a_python_call_per_call_id(spark, scratch):
+    # 150,000 made-up calls: a Python function for each of them takes minutes.
+    schema = ("unnamed_0 long, call_id string, customer_id string, agent_id string, complaint_category string, "
+              "resolutionstatus string, call_start_time string, call_end_time string, callLogsGenerationDate string, "
+              "source_file string, ingestion_timestamp timestamp, load_timestamp timestamp")
+    columns = [c.split()[0] for c in schema.split(", ")]
+
+    def land(first, end, hour, file):
+        at = F.lit(f"2024-01-01 {hour}:00:00").cast("timestamp")
+        known = {"unnamed_0": F.col("id"), "call_id": F.when(F.col("id") % 1000 > 0, F.concat(F.lit("c"), F.col("id"))),
+                 "source_file": F.lit(file), "ingestion_timestamp": at, "load_timestamp": at}
+        rows = spark.range(first, end).select(*[known.get(c, F.lit("x")).alias(c) for c in columns])
+        rows.write.mode("append").parquet(f"{scratch}/landing")
+
+    def run():
+        began = time.monotonic()
+        streams.pass_first_landing(spark, f"{scratch}/landing", spark.createDataFrame([], schema).schema, f"{scratch}/out", f"{scratch}/cp")
+        return time.monotonic() - began
+
+    land(0, 100_000, "10", "b")
+    land(0, 100_000, "10", "a")
+    took = run()
+    land(50_000, 150_000, "09", "0")
+    took += run()
+    passed = spark.read.parquet(f"{scratch}/out")
+    counts = {r.source_file: r["count"] for r in passed.where("call_id is not null").groupBy("source_file").count().collect()}
+    assert counts == {"a": 99_900, "0": 49_950}
+    assert passed.where("call_id is null").count() == 300
+    assert took < 60
+
+
 def test_gated_refresh_reports_every_table(spark, small, scratch):
     report = jobs.run_daily_refresh(spark, small, root=scratch)
     assert report.count() == 10
