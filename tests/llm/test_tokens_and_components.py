@@ -97,6 +97,15 @@ def test_alignment_equals_that_of_whole_texts(spark, texts):
     assert align_tokens(docs.limit(0), path_a, path_b).collect() == []
 
 
+def test_alignment_collects_no_lists_of_counts(spark, texts, capsys):
+    docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string")
+    aligned = align_tokens(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    aligned.explain()
+    # A list holds the counts of many slices as objects in memory at once.
+    assert "collect_list" not in capsys.readouterr().out
+    assert sorted((r.doc_id, r.n_a > 0, r.count_sum >= r.n_links) for r in aligned.collect()) == [(1, True, True), (2, False, True)]
+
+
 @pytest.mark.parametrize(
     "matrix",
     [np.diag([3.0, 1.0, 2.0]), np.eye(4), np.ones((6, 6)), np.diag(10.0 ** -np.arange(12)), np.diag([2.0, 2, 2, 1, 1, 5])],
