@@ -75,3 +75,20 @@ def test_every_landed_row_is_accounted_for(spark, data_root, complaints):
     one = complaints.where("complaint_id is not null").orderBy("channel", "complaint_id").limit(1)
     wrong = audit.unreconciled_keys(landings, complaints.unionByName(one)).collect()
     assert [(row.expected, row.held) for row in wrong] == [(1, 2)]
+
+
+def test_repeated_keys_are_compared_by_digest(spark, capsys):
+    from quibble.plans.audit import duplicate_landing_keys
+
+    # Rows made up for this test: equal ones, NULLs in other places, text that
+    # moves to the next column, and times a microsecond apart.
+    rows = [("same", "x", None, 1), ("same", "x", None, 1), ("null", None, "a", 1), ("null", "a", None, 1),
+            ("empty", "", None, 1), ("empty", None, None, 1), ("moved", "ab", "c", 1), ("moved", "a", "bc", 1),
+            ("time", "x", "y", 1), ("time", "x", "y", 2), ("once", "x", "y", 1), (None, "x", "y", 1), (None, "x", "y", 1)]
+    landed = spark.createDataFrame(rows, "k string, a string, b string, t long").selectExpr("k", "a", "b", "timestamp_micros(t) load_timestamp")
+    found = duplicate_landing_keys({"calls": (landed, "k")})
+    found.explain()
+    assert "SortAggregate" not in capsys.readouterr().out  # whole rows can only be compared after a sort
+    got = {r.business_key: (r.n_rows, r.n_loads, r.identical) for r in found.collect()}
+    different = (2, 1, False)
+    assert got == {"same": (2, 1, True), "null": different, "empty": different, "moved": different, "time": (2, 2, False)}
