@@ -376,19 +376,11 @@ def repeat_contact_rate(fact: DataFrame, days: int = REPEAT_WINDOW_DAYS) -> Data
     a per-(customer, day) aggregate.  One customer's rows are therefore
     spread over as many tasks as it has active days."""
     known = fact.where(F.col("customer_id").isNotNull() & F.col("request_date").isNotNull())
-    requests = known.select(
-        "customer_id",
-        F.col("request_date").alias("_at"),
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast("string").alias("channel"),
-    )
-    closings = known.where(F.col("resolution_date").isNotNull()).select(
-        "customer_id",
-        F.greatest("request_date", "resolution_date").alias("_at"),
-        F.lit(1).alias("_kind"),
-        "channel",
-    )
-    events = requests.unionByName(closings).withColumn("_day", F.to_date("_at"))
+    # Both moments of a complaint come from one pass over the fact.
+    request = F.struct(F.col("request_date").alias("_at"), F.lit(0).alias("_kind"))
+    closing = F.struct(F.greatest("request_date", "resolution_date").alias("_at"), F.lit(1).alias("_kind"))
+    moments = F.when(F.col("resolution_date").isNull(), F.array(request)).otherwise(F.array(request, closing))
+    events = known.select("customer_id", "channel", F.inline(moments)).withColumn("_day", F.to_date("_at"))
     # Requests at the very moment of a closing sort before it, so only later
     # requests follow it.  The windows run backwards in time: a frame that only
     # grows costs one step per row.

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quibble import jobs
-from quibble.plans import refresh
+from quibble.plans import refresh, reports
 from quibble.sources.tables import DataSet
 
 
@@ -196,3 +196,20 @@ def test_repeat_contact_rate_matches_brute_force(spark, folder):
             expected[r.channel] = (total + 1, hits + int(again))
     got = {r.channel: (r.resolved, r.repeated) for r in jobs.repeat_contact_rate(spark, folder).collect()}
     assert got == expected
+
+
+def test_repeat_contacts_read_each_complaint_twice_at_most(spark, scratch, capsys):
+    """Once for the moments of each day, once for the first request of a day."""
+    made = spark.range(10).select(
+        F.lit("website").alias("channel"),
+        F.lit("made").alias("customer_id"),
+        F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz").alias("request_date"),
+        F.when(F.col("id") % 2 == 0, F.timestamp_seconds(F.col("id") * 3600 + 60).cast("timestamp_ntz")).alias("resolution_date"),
+    )
+    made.write.parquet(scratch)
+    rate = reports.repeat_contact_rate(spark.read.parquet(scratch))
+    assert [(r.resolved, r.repeated) for r in rate.collect()] == [(5, 5)]
+    capsys.readouterr()
+    rate.explain()
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert 1 <= final.count("FileScan parquet") <= 2
