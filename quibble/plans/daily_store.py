@@ -14,8 +14,8 @@ Applying a batch of newly landed rows of one channel:
 2. reads only those days and the incoming rows' days (partition pruning),
    applies the newest-row-per-key rule, and replaces just those day
    partitions;
-3. recomputes the aggregate rows of exactly those days from the three
-   channels' day partitions and replaces just those aggregate partitions.
+3. recomputes the aggregate rows of exactly those days from the day partitions
+   of the channels that changed and replaces just those aggregate partitions.
 
 Work is proportional to the days a batch touches plus one narrow key scan,
 not to the whole history.  A rewrite becomes visible as a whole, so a stop
@@ -134,13 +134,15 @@ class DailyAggregateStore:
         found.coalesce(1).write.mode("overwrite").parquet(path)
         return sorted(days)
 
-    def refresh_days(self, days: Iterable[str]) -> None:
-        """Recompute the aggregate for ``days`` from the stored channels."""
-        days = list(days)
+    def refresh_days(self, days: Iterable[str], channels: Iterable[str] = tuple(CHANNELS)) -> None:
+        """Recompute the aggregate for ``days`` from the stored rows of
+        ``channels``; that of other channels stays."""
+        days, channels = list(days), list(channels)
         if not days:
             return
         parts = []
-        for channel, spec in CHANNELS.items():
+        for channel in channels:
+            spec = CHANNELS[channel]
             rows = self.channel_rows(channel, days)
             if rows is None:
                 continue
@@ -155,7 +157,11 @@ class DailyAggregateStore:
         facts = parts[0]
         for part in parts[1:]:
             facts = facts.unionByName(part)
-        self._daily.replace(gold.agg_daily_complaints(facts).withColumn(PART, _day_of(F.col("request_day"))), days)
+        daily = gold.agg_daily_complaints(facts)
+        stored = self._daily.read(days) if len(channels) < len(CHANNELS) else None
+        if stored is not None:
+            daily = daily.unionByName(stored.where(~F.col("channel").isin(channels)).select(*gold.DAILY_COLUMNS))
+        self._daily.replace(daily.withColumn(PART, _day_of(F.col("request_day"))), days)
 
     def apply_and_refresh(self, landed_by_channel: dict[str, DataFrame]) -> None:
         touched: set[str] = set()

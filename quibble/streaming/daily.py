@@ -28,7 +28,7 @@ class DailyComplaintStreams:
         self.store = DailyAggregateStore(spark, f"{self.root}/store")
 
     def apply_batch(self, channel: str, batch: DataFrame, batch_id: int) -> None:
-        self.store.refresh_days(self.store.apply(channel, batch, f"stream-{batch_id}"))
+        self.store.refresh_days(self.store.apply(channel, batch, f"stream-{batch_id}"), [channel])
 
     def run(self, channel: str, landing_dir: str, files_per_batch: int | None = None) -> None:
         """Consume the channel's landed files available now; resumes from the

@@ -12,6 +12,7 @@ from quibble.operators.parted import PART, PartedTable
 from quibble.plans import curated, incremental
 from quibble.plans.daily_store import DailyAggregateStore
 from quibble.sources.tables import DataSet
+from quibble.streaming.daily import DailyComplaintStreams
 
 
 def same(a, b):
@@ -117,3 +118,17 @@ def test_checks_of_hand_worked_rows(spark):
 def test_a_date_followed_by_a_line_break_is_no_date(spark):
     rows = spark.createDataFrame([("2024-01-02",), ("2024-01-02\n",)], "raw string")
     assert [r.day is None for r in rows.select(lenient_date(F.col("raw")).alias("day")).collect()] == [False, True]
+
+
+def test_a_stream_batch_reads_the_complaints_of_its_channel_alone(spark, small, scratch, monkeypatch):
+    data = DataSet(spark, small)
+    landed = {"call_center": data.call_log_rows, "website": data.web_form_rows}
+    streams = DailyComplaintStreams(spark, scratch, {name: rows.schema for name, rows in landed.items()})
+    read, rows_of = [], DailyAggregateStore.channel_rows
+    monkeypatch.setattr(DailyAggregateStore, "channel_rows", lambda store, name, *days: read.append(name) or rows_of(store, name, *days))
+    for name, rows in landed.items():
+        read.clear()
+        streams.apply_batch(name, rows, 0)
+        assert set(read) == {name}
+    whole = jobs.agg_daily_complaints(spark, small).where("channel != 'social_media'")
+    assert same(streams.result(), whole)
