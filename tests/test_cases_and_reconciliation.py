@@ -77,6 +77,19 @@ def test_every_landed_row_is_accounted_for(spark, data_root, complaints):
     assert [(row.expected, row.held) for row in wrong] == [(1, 2)]
 
 
+def test_unreconciled_keys_are_found_by_one_count(spark, capsys):
+    calls = spark.createDataFrame([("twice",), ("twice",), ("lost",), ("kept",), (None,), (None,)], "call_id string")
+    held = ["twice", "twice", "kept", "never landed", None]
+    fact = spark.createDataFrame([("call_center", key) for key in held], "channel string, complaint_id string")
+    wrong = audit.unreconciled_keys({"call_center": calls}, fact)
+    assert {(row.key, row.expected, row.held) for row in wrong.collect()} == {
+        ("twice", 1, 2), ("lost", 1, 0), ("never landed", 0, 1), (None, 2, 1)
+    }
+    wrong.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "Sort" not in plan
+
+
 def test_repeated_keys_are_compared_by_digest(spark, capsys):
     from quibble.plans.audit import duplicate_landing_keys
 
